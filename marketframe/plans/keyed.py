@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.accounts import latest_per_key
-from marketframe.plans.tables import LakeTable, Load
+from marketframe.plans.tables import LakeTable, Load, _now
 
 
 class KeyedTable:
@@ -73,7 +73,7 @@ class KeyedTable:
         staged = per_batch.withColumn("_best_before", F.max(self._rank()).over(w))
         changed = staged.where(F.col("_best_before").isNull() | (self._rank() > F.col("_best_before")))
         last = batches.agg(F.max(batch_col)).first()[0]
-        loads = [Load(b, 0, (loaded_at or {}).get(b) or datetime.utcnow(), "merge", 0, "", [],
+        loads = [Load(b, 0, (loaded_at or {}).get(b) or _now(), "merge", 0, "", [],
                       batch_id=b) for b in range(int(last) + 1)]
         out = changed.select(*cols, F.col(batch_col).cast("long").alias("load_id"))
         return self.table.write_many(out, loads)

@@ -246,3 +246,180 @@ def holder_dimension_merge(spark: SparkSession, landing: str) -> DataFrame:
                                        ["updated_at", "segment", "risk_tier", "country"])
         table.write(merged, mode="replace", operation="merge")
     return table.read()
+
+
+# ----- reference SQL (DuckDB) over the landed tables, stating what the jobs above return ---------
+
+BRONZE_SQL = """
+SELECT *,
+       CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(transaction_date AS DATE) END AS date,
+       country AS region
+FROM bank_transactions
+"""
+
+SILVER_SQL = f"""
+SELECT *, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day
+FROM ({BRONZE_SQL}) bronze
+WHERE amount > 0
+"""
+
+GOLD_SQL = f"""
+SELECT date, region, transaction_type, sum(amount) AS total_amount,
+       count(customer_id) AS transaction_count
+FROM ({SILVER_SQL}) silver
+GROUP BY date, region, transaction_type
+"""
+
+REGION_QUERY_SQL = f"SELECT * FROM ({GOLD_SQL}) gold WHERE region = 'US'"
+
+BRONZE_FILTERED_SQL = f"""
+SELECT * FROM ({BRONZE_SQL}) bronze WHERE region = 'GB' AND transaction_type = 'WITHDRAWAL'
+"""
+
+DATE_REGION_QUERY_SQL = f"""
+SELECT * FROM ({BRONZE_SQL}) bronze WHERE date >= DATE '2024-06-01' AND region = 'US'
+"""
+
+POINT_LOOKUP_SQL = f"""
+SELECT * FROM ({BRONZE_SQL}) bronze
+WHERE customer_id IN ('C000000001', 'C000000002', 'C010000001', 'C999999999')
+"""
+
+BACKFILL_SQL = f"""
+WITH late AS (SELECT DISTINCT date FROM ({BRONZE_SQL}) b
+              WHERE ingested_at >= TIMESTAMPTZ '2024-06-15 00:00:00+00')
+SELECT g.* FROM ({GOLD_SQL}) g
+WHERE g.date IN (SELECT date FROM late WHERE date IS NOT NULL)
+   OR (g.date IS NULL AND EXISTS (SELECT 1 FROM late WHERE date IS NULL))
+"""
+
+MULTI_TYPE_SQL = """
+SELECT *, 'transactions' AS data_type FROM bank_transactions
+UNION ALL BY NAME
+SELECT tick_id, symbol, ts, price, size, venue, condition, received_at, 'market_data' AS data_type
+FROM market_ticks
+"""
+
+LATEST_TRANSACTIONS_SQL = """
+SELECT * FROM bank_transactions
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+                           ORDER BY ingested_at DESC NULLS LAST, amount DESC NULLS LAST, memo DESC NULLS LAST) = 1
+"""
+
+COUNTED_SQL = f"""
+SELECT customer_id, upper(trim(transaction_type)) AS type,
+       CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(amount AS DECIMAL(18,2)) AS cents
+FROM ({LATEST_TRANSACTIONS_SQL}) latest
+WHERE customer_id IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+  AND upper(trim(transaction_type)) IN ('DEPOSIT', 'WITHDRAWAL')
+"""
+
+DAILY_BALANCES_SQL = f"""
+WITH d AS (SELECT customer_id, day,
+                  sum(CASE WHEN type = 'DEPOSIT' THEN cents ELSE 0 END) AS dep,
+                  sum(CASE WHEN type = 'WITHDRAWAL' THEN cents ELSE 0 END) AS wd
+           FROM ({COUNTED_SQL}) c GROUP BY customer_id, day)
+SELECT customer_id, day, CAST(dep AS DECIMAL(18,2)) AS deposits, CAST(wd AS DECIMAL(18,2)) AS withdrawals,
+       CAST(dep - wd AS DECIMAL(18,2)) AS net_change,
+       CAST(sum(dep - wd) OVER (PARTITION BY customer_id ORDER BY day
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS balance
+FROM d
+"""
+
+CUSTOMER_PROFILES_SQL = f"""
+SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days,
+       count(*) AS txn_count, CAST(sum(cents) AS DECIMAL(18,2)) AS total_amount,
+       CAST(sum(cents) AS DOUBLE) / count(*) AS mean_amount, CAST(max(cents) AS DECIMAL(18,2)) AS max_amount
+FROM ({COUNTED_SQL}) c GROUP BY customer_id
+"""
+
+CURRENT_PROFILE_SQL = """
+SELECT * FROM account_holders
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, segment DESC NULLS LAST,
+                           risk_tier DESC NULLS LAST, country DESC NULLS LAST) = 1
+"""
+
+ENRICH_SQL = f"""
+SELECT t.transaction_id, t.customer_id, t.amount, t.transaction_date, t.country, t.transaction_type,
+       t.currency, t.channel, t.event_ts, t.ingested_at, t.memo,
+       p.segment, p.risk_tier, upper(trim(p.country)) AS holder_country
+FROM bank_transactions t LEFT JOIN ({CURRENT_PROFILE_SQL}) p ON t.customer_id = p.customer_id
+"""
+
+HOLDER_DIMENSION_SQL = """
+WITH h AS (SELECT customer_id, full_name, segment, upper(trim(country)) AS country, risk_tier, opened_on,
+                  email, updated_at FROM account_holders)
+SELECT * FROM h
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, segment DESC NULLS LAST,
+                           risk_tier DESC NULLS LAST, country DESC NULLS LAST) = 1
+"""
+
+CLEANSE_SQL = """
+WITH c AS (
+  SELECT nullif(trim(transaction_id), '') AS transaction_id, nullif(trim(customer_id), '') AS customer_id, amount,
+         nullif(trim(transaction_date), '') AS transaction_date, upper(nullif(trim(country), '')) AS country,
+         upper(nullif(trim(transaction_type), '')) AS transaction_type, upper(nullif(trim(currency), '')) AS currency,
+         upper(nullif(trim(channel), '')) AS channel, event_ts, ingested_at, nullif(trim(memo), '') AS memo
+  FROM bank_transactions)
+SELECT * FROM c
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+                           ORDER BY ingested_at DESC NULLS LAST, amount DESC NULLS LAST, memo DESC NULLS LAST) = 1
+"""
+
+ROW_RULES_SQL = """
+  transaction_id IS NOT NULL AS id_not_null,
+  customer_id IS NOT NULL AS customer_not_null,
+  (amount >= 0.01 AND amount <= 1000000 AND NOT isnan(amount)) AS amount_range,
+  (regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   AND TRY_CAST(transaction_date AS DATE) IS NOT NULL) AS date_pattern,
+  country IN ('US', 'GB', 'DE', 'FR', 'JP', 'SG', 'CA', 'AU', 'BR', 'IN') AS country_allowed,
+  transaction_type IN ('DEPOSIT', 'WITHDRAWAL') AS type_allowed,
+  (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM account_holders WHERE customer_id IS NOT NULL))
+    AS customer_known
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT {ROW_RULES_SQL},
+                  count(*) OVER (PARTITION BY transaction_id) > 1 AS dup FROM bank_transactions)
+SELECT rule, (SELECT count(*) FROM r) AS checked, violations FROM (
+  SELECT 'id_not_null' AS rule, count_if(NOT coalesce(id_not_null, false)) AS violations FROM r
+  UNION ALL SELECT 'customer_not_null', count_if(NOT coalesce(customer_not_null, false)) FROM r
+  UNION ALL SELECT 'amount_range', count_if(NOT coalesce(amount_range, false)) FROM r
+  UNION ALL SELECT 'date_pattern', count_if(NOT coalesce(date_pattern, false)) FROM r
+  UNION ALL SELECT 'country_allowed', count_if(NOT coalesce(country_allowed, false)) FROM r
+  UNION ALL SELECT 'type_allowed', count_if(NOT coalesce(type_allowed, false)) FROM r
+  UNION ALL SELECT 'id_unique', count_if(dup) FROM r
+  UNION ALL SELECT 'customer_known', count_if(NOT coalesce(customer_known, false)) FROM r) x
+"""
+
+QUARANTINE_SQL = f"""
+WITH r AS (SELECT *, {ROW_RULES_SQL} FROM bank_transactions)
+SELECT transaction_id, customer_id, amount, transaction_date, country, transaction_type, currency, channel,
+       event_ts, ingested_at, memo,
+       list_filter([CASE WHEN NOT coalesce(customer_not_null, false) THEN 'customer_not_null' END,
+                    CASE WHEN NOT coalesce(amount_range, false) THEN 'amount_range' END,
+                    CASE WHEN NOT coalesce(date_pattern, false) THEN 'date_pattern' END,
+                    CASE WHEN NOT coalesce(country_allowed, false) THEN 'country_allowed' END,
+                    CASE WHEN NOT coalesce(type_allowed, false) THEN 'type_allowed' END,
+                    CASE WHEN NOT coalesce(customer_known, false) THEN 'customer_known' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM r
+"""
+
+TICK_QUARANTINE_SQL = """
+WITH j AS (
+  SELECT t.*, s.symbol IS NOT NULL AS known, s.delisted_on,
+         row_number() OVER (PARTITION BY t.tick_id, t.symbol, t.ts, t.price, t.size, t.venue, t.condition,
+                                         t.received_at) AS k
+  FROM market_ticks t LEFT JOIN securities s ON t.symbol = s.symbol)
+SELECT tick_id, symbol, ts, price, size, venue, condition, received_at,
+       list_filter([CASE WHEN NOT coalesce(price > 0, false) THEN 'price_positive' END,
+                    CASE WHEN NOT coalesce(size > 0, false) THEN 'size_positive' END,
+                    CASE WHEN NOT known THEN 'symbol_known' END,
+                    CASE WHEN known AND delisted_on IS NOT NULL
+                              AND NOT (delisted_on > CAST(ts AT TIME ZONE 'UTC' AS DATE)) THEN 'listed' END,
+                    CASE WHEN k > 1 THEN 'duplicate' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM j
+"""

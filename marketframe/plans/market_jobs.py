@@ -270,3 +270,243 @@ def quote_payload_ingest(spark: SparkSession, landing: str) -> DataFrame:
     table = LakeTable(spark, f"{work}/bronze/quotes")
     table.write(quotes, mode="append")
     return table.read()
+
+
+# ----- reference SQL (DuckDB) over the landed tables, stating what the jobs above return ---------
+
+CLEAN_TICKS_SQL = """
+SELECT * FROM (
+  SELECT tick_id, upper(trim(symbol)) AS symbol, ts, price, size, venue, condition, received_at
+  FROM market_ticks WHERE price > 0 AND size > 0) t
+WHERE symbol IN (SELECT symbol FROM securities)
+QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at NULLS FIRST, symbol NULLS FIRST,
+        ts NULLS FIRST, price NULLS FIRST, size NULLS FIRST, venue NULLS FIRST, condition NULLS FIRST) = 1
+"""
+
+
+def bars_sql(unit: str) -> str:
+    return f"""
+SELECT symbol, date_trunc('{unit}', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bar_ts,
+       first(price ORDER BY ts, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, tick_id) AS close, CAST(sum(size) AS BIGINT) AS volume,
+       sum(price * size) / sum(size) AS vwap, count(*) AS trade_count
+FROM ({CLEAN_TICKS_SQL}) c GROUP BY ALL
+"""
+
+
+DAILY_BARS_SQL = bars_sql("day")
+HOURLY_BARS_SQL = bars_sql("hour")
+
+RETURNS_SQL = f"""
+SELECT symbol, bar_ts, close, close / lag(close) OVER w - 1 AS ret, ln(close / lag(close) OVER w) AS log_ret,
+       close / first(close) OVER w - 1 AS cum_ret
+FROM ({DAILY_BARS_SQL}) b WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT symbol, bar_ts, ret,
+       CASE WHEN count(ret) OVER w = 20 THEN stddev_samp(ret) OVER w * sqrt(252) END AS vol_20
+FROM ({RETURNS_SQL}) r
+WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+TREND_SQL = f"""
+WITH p AS (SELECT symbol, bar_ts, close, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts) AS pos
+           FROM ({DAILY_BARS_SQL}) b)
+SELECT symbol, bar_ts, close,
+       CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w END AS sma_20,
+       CASE WHEN count(close) OVER w = 20 THEN regr_slope(close, pos) OVER w END AS slope_20
+FROM p WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+DRAWDOWN_SQL = f"""
+WITH p AS (SELECT symbol, bar_ts, close,
+                  max(close) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS UNBOUNDED PRECEDING) AS peak
+           FROM ({DAILY_BARS_SQL}) b)
+SELECT symbol, bar_ts, close, peak, close / peak - 1 AS drawdown,
+       min(close / peak - 1) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS UNBOUNDED PRECEDING) AS max_drawdown
+FROM p
+"""
+
+SHARPE_SQL = f"""
+SELECT symbol, count(ret) AS n_returns,
+       CASE WHEN count(ret) >= 2 AND stddev_samp(ret - 0.04 / 252) <> 0
+            THEN avg(ret - 0.04 / 252) / stddev_samp(ret - 0.04 / 252) * sqrt(252) END AS sharpe
+FROM ({RETURNS_SQL}) r WHERE ret IS NOT NULL GROUP BY symbol
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH r AS (SELECT CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, symbol, ret
+           FROM ({RETURNS_SQL}) x WHERE ret IS NOT NULL)
+SELECT bar_date, 'GAIN' AS direction,
+       CAST(row_number() OVER (PARTITION BY bar_date ORDER BY ret DESC, symbol) AS INTEGER) AS rank, symbol, ret
+FROM r QUALIFY rank <= 5
+UNION ALL
+SELECT bar_date, 'LOSS', CAST(row_number() OVER (PARTITION BY bar_date ORDER BY ret, symbol) AS INTEGER) AS rank,
+       symbol, ret
+FROM r QUALIFY rank <= 5
+"""
+
+MOVING_AVERAGES_SQL = f"""
+SELECT symbol, bar_ts, close,
+       CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS fast,
+       CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS slow
+FROM ({DAILY_BARS_SQL}) b
+WINDOW w5 AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+SIGNALS_SQL = f"""
+WITH m AS (SELECT *, lag(fast) OVER w AS pf, lag(slow) OVER w AS ps FROM ({MOVING_AVERAGES_SQL}) x
+           WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts))
+SELECT symbol, bar_ts,
+       CASE WHEN fast > slow AND pf <= ps THEN 'BUY' WHEN fast < slow AND pf >= ps THEN 'SELL' END AS signal,
+       fast, slow
+FROM m
+WHERE fast IS NOT NULL AND slow IS NOT NULL AND pf IS NOT NULL AND ps IS NOT NULL
+  AND ((fast > slow AND pf <= ps) OR (fast < slow AND pf >= ps))
+"""
+
+BACKTEST_SQL = f"""
+WITH j AS (SELECT r.symbol, r.bar_ts, r.ret, s.signal FROM ({RETURNS_SQL}) r
+           LEFT JOIN ({SIGNALS_SQL}) s ON r.symbol = s.symbol AND r.bar_ts = s.bar_ts),
+p AS (SELECT *, CASE WHEN last(signal IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_ts
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 'BUY' THEN 1 ELSE 0 END AS position,
+             row_number() OVER (PARTITION BY symbol ORDER BY bar_ts) AS n FROM j),
+q AS (SELECT *, CASE WHEN n = 1 THEN 0.0
+                     ELSE position * coalesce(ret, 0) - 0.001 * abs(position - coalesce(lag(position) OVER
+                          (PARTITION BY symbol ORDER BY bar_ts), 0)) END AS strategy_ret FROM p)
+SELECT 'sma_5_20' AS strategy_id, symbol, bar_ts, CAST(position AS INTEGER) AS position, strategy_ret,
+       product(1 + strategy_ret) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS UNBOUNDED PRECEDING) AS equity
+FROM q
+"""
+
+POSITIONS_SQL = """
+WITH t AS (SELECT * FROM portfolio_trades WHERE status = 'FILLED'
+           QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY booked_at DESC) = 1),
+s AS (SELECT trade_id, portfolio_id, symbol, ts,
+             CAST(CASE WHEN side = 'BUY' THEN quantity ELSE -quantity END AS BIGINT) AS signed_qty, price, fee FROM t)
+SELECT trade_id, portfolio_id, symbol, ts, signed_qty, -signed_qty * price - coalesce(fee, 0) AS cash_flow,
+       CAST(sum(signed_qty) OVER w AS BIGINT) AS position, sum(-signed_qty * price - coalesce(fee, 0)) OVER w AS cash
+FROM s WINDOW w AS (PARTITION BY portfolio_id, symbol ORDER BY ts, trade_id ROWS UNBOUNDED PRECEDING)
+"""
+
+THRESHOLD_ALERTS_SQL = f"""
+SELECT rule_id, tick_id, c.symbol, ts, price,
+       CASE WHEN low IS NOT NULL AND price < low THEN 'LOW' WHEN high IS NOT NULL AND price > high THEN 'HIGH' END
+         AS breach
+FROM ({CLEAN_TICKS_SQL}) c JOIN alert_rules r ON c.symbol = r.symbol AND r.active
+WHERE (low IS NOT NULL AND price < low) OR (high IS NOT NULL AND price > high)
+"""
+
+ANOMALY_ALERTS_SQL = f"""
+WITH s AS (SELECT tick_id, symbol, ts, price, count(price) OVER w AS n, avg(price) OVER w AS mean_prev,
+                  stddev_samp(price) OVER w AS std_prev
+           FROM ({CLEAN_TICKS_SQL}) c
+           WINDOW w AS (PARTITION BY symbol ORDER BY ts, tick_id ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING))
+SELECT tick_id, symbol, ts, price, mean_prev, std_prev, (price - mean_prev) / std_prev AS z_score
+FROM s WHERE n = 50 AND std_prev > 0 AND abs(price - mean_prev) > 4 * std_prev
+"""
+
+NEWS_SENTIMENT_SQL = """
+WITH s AS (SELECT * FROM news_items QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY ingested_at) = 1),
+w AS (SELECT news_id, published_at, symbols,
+             list_transform(regexp_extract_all(coalesce(headline, ''), '\\p{L}+'), lambda x: lower(x))
+             || list_transform(regexp_extract_all(coalesce(body, ''), '\\p{L}+'), lambda x: lower(x)) AS words
+      FROM s),
+c AS (SELECT news_id, published_at, symbols,
+             len(list_filter(words, lambda x: x IN ('gain', 'gains', 'growth', 'strong', 'profit', 'beat', 'upgrade',
+                                                    'record', 'surge', 'rally'))) AS positive,
+             len(list_filter(words, lambda x: x IN ('loss', 'losses', 'weak', 'miss', 'downgrade', 'lawsuit', 'decline',
+                                                    'default', 'plunge', 'warning'))) AS negative
+      FROM w),
+e AS (SELECT DISTINCT news_id, published_at, positive, negative, upper(trim(sym)) AS symbol
+      FROM c, unnest(symbols) AS u(sym) WHERE sym IS NOT NULL)
+SELECT symbol, CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS stories,
+       CAST(sum(positive) AS BIGINT) AS positive, CAST(sum(negative) AS BIGINT) AS negative,
+       CASE WHEN sum(positive) + sum(negative) > 0
+            THEN (sum(positive) - sum(negative)) / (sum(positive) + sum(negative)) END AS sentiment
+FROM e GROUP BY ALL
+"""
+
+SECTOR_ROLLUP_SQL = f"""
+SELECT CAST(bit_count(GROUPING(month, sector, country)) AS INTEGER) AS level, month, sector, country,
+       sum(turnover) AS turnover, CAST(sum(trade_count) AS BIGINT) AS trades, count(DISTINCT symbol) AS symbols
+FROM (SELECT CAST(date_trunc('month', bar_ts AT TIME ZONE 'UTC') AS DATE) AS month, s.sector, s.country,
+             b.symbol, b.vwap * b.volume AS turnover, b.trade_count
+      FROM ({DAILY_BARS_SQL}) b JOIN securities s ON b.symbol = s.symbol) x
+GROUP BY ROLLUP (month, sector, country)
+"""
+
+FUNDAMENTALS_ASOF_SQL = f"""
+SELECT b.symbol, b.bar_ts, b.close, r.report_id, r.fiscal_period, r.published_at, r.eps, r.eps_estimate, r.esg_score
+FROM ({DAILY_BARS_SQL}) b LEFT JOIN company_reports r
+  ON b.symbol = r.symbol AND r.published_at <= b.bar_ts + INTERVAL 21 HOUR
+QUALIFY row_number() OVER (PARTITION BY b.symbol, b.bar_ts
+                           ORDER BY r.published_at DESC NULLS LAST, r.report_id DESC NULLS LAST) = 1
+"""
+
+EVENT_WINDOWS_SQL = f"""
+WITH e AS (SELECT report_id, symbol, CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS event_date,
+                  eps - eps_estimate AS surprise FROM company_reports),
+b AS (SELECT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, bar_ts, open, close, volume
+      FROM ({DAILY_BARS_SQL}) x),
+j AS (SELECT e.report_id, count(b.bar_ts) AS n_bars, first(b.open ORDER BY b.bar_ts) AS first_open,
+             last(b.close ORDER BY b.bar_ts) AS last_close, CAST(sum(b.volume) AS BIGINT) AS volume
+      FROM e JOIN b ON e.symbol = b.symbol AND b.bar_date BETWEEN e.event_date - 3 AND e.event_date + 3
+      GROUP BY e.report_id)
+SELECT e.report_id, e.symbol, e.event_date, coalesce(j.n_bars, 0) AS n_bars, j.first_open, j.last_close,
+       j.last_close / j.first_open - 1 AS window_return, j.volume, e.surprise
+FROM e LEFT JOIN j ON e.report_id = j.report_id
+"""
+
+CUSTOM_INDEX_SQL = f"""
+WITH r AS (SELECT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, ret FROM ({RETURNS_SQL}) x
+           WHERE ret IS NOT NULL),
+d AS (SELECT m.index_id, r.bar_date, count(*) AS members, sum(m.weight * r.ret) / sum(m.weight) AS index_ret
+      FROM r JOIN index_members m ON r.symbol = m.symbol AND m.valid_from <= r.bar_date
+                                 AND (m.valid_to IS NULL OR m.valid_to >= r.bar_date)
+      GROUP BY m.index_id, r.bar_date)
+SELECT index_id, bar_date, members, index_ret,
+       100 * product(1 + index_ret) OVER (PARTITION BY index_id ORDER BY bar_date ROWS UNBOUNDED PRECEDING) AS level
+FROM d WHERE index_ret IS NOT NULL
+"""
+
+PAIRS_WITH_INDEX_SQL = f"""
+SELECT r.symbol, r.ret, i.index_ret
+FROM (SELECT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, ret FROM ({RETURNS_SQL}) x) r
+JOIN (SELECT bar_date, index_ret FROM ({CUSTOM_INDEX_SQL}) y WHERE index_id = 'XQ50') i ON r.bar_date = i.bar_date
+WHERE r.ret IS NOT NULL AND i.index_ret IS NOT NULL
+"""
+
+BETA_SQL = f"""
+WITH s AS (SELECT symbol, count(*) AS n, regr_slope(ret, index_ret) AS b, regr_intercept(ret, index_ret) AS a,
+                  var_pop(index_ret) AS v FROM ({PAIRS_WITH_INDEX_SQL}) p GROUP BY symbol)
+SELECT u.symbol, coalesce(s.n, 0) AS n, CASE WHEN s.n >= 2 AND s.v > 0 THEN s.b END AS beta,
+       CASE WHEN s.n >= 2 AND s.v > 0 THEN s.a END AS alpha
+FROM (SELECT DISTINCT symbol FROM ({DAILY_BARS_SQL}) b) u LEFT JOIN s ON u.symbol = s.symbol
+"""
+
+BENCHMARK_SQL = f"""
+WITH s AS (SELECT symbol, count(*) AS n, avg(ret - index_ret) AS m, stddev_samp(ret - index_ret) AS sd
+           FROM ({PAIRS_WITH_INDEX_SQL}) p GROUP BY symbol)
+SELECT u.symbol, coalesce(s.n, 0) AS n, CASE WHEN s.n > 0 THEN s.m * 252 END AS mean_excess,
+       CASE WHEN s.n >= 2 AND s.sd <> 0 THEN s.sd * sqrt(252) END AS tracking_error,
+       CASE WHEN s.n >= 2 AND s.sd <> 0 THEN s.m * 252 / (s.sd * sqrt(252)) END AS information_ratio
+FROM (SELECT DISTINCT symbol FROM ({DAILY_BARS_SQL}) b) u LEFT JOIN s ON u.symbol = s.symbol
+"""
+
+RISK_METRICS_SQL = f"""
+WITH r AS (SELECT symbol, ret FROM ({RETURNS_SQL}) x WHERE ret IS NOT NULL),
+q AS (SELECT symbol, count(*) AS n, stddev_samp(ret) AS sd, quantile_cont(ret, 0.05) AS q5,
+             CASE WHEN count(*) >= 2 AND stddev_samp(ret - 0.04 / 252) <> 0
+                  THEN avg(ret - 0.04 / 252) / stddev_samp(ret - 0.04 / 252) * sqrt(252) END AS sharpe
+      FROM r GROUP BY symbol),
+t AS (SELECT r.symbol, avg(r.ret) AS tail FROM r JOIN q ON r.symbol = q.symbol WHERE r.ret <= q.q5 GROUP BY r.symbol),
+dd AS (SELECT symbol, min(drawdown) AS max_drawdown FROM ({DRAWDOWN_SQL}) d GROUP BY symbol)
+SELECT u.symbol, coalesce(q.n, 0) AS n_returns, CASE WHEN q.n >= 2 THEN q.sd * sqrt(252) END AS volatility,
+       dd.max_drawdown, q.sharpe, be.beta, -q.q5 AS var_95, -t.tail AS es_95
+FROM (SELECT DISTINCT symbol FROM ({DAILY_BARS_SQL}) b) u
+LEFT JOIN q ON u.symbol = q.symbol LEFT JOIN t ON u.symbol = t.symbol LEFT JOIN dd ON u.symbol = dd.symbol
+LEFT JOIN ({BETA_SQL}) be ON u.symbol = be.symbol
+"""

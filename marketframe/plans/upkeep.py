@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.zorder import cluster_for_write, zorder_key
-from marketframe.plans.tables import LakeTable, Load, remove_created
+from marketframe.plans.tables import LakeTable, Load, _now, remove_created
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -116,7 +116,7 @@ def expire_history(table: LakeTable, retention: timedelta = timedelta(days=7),
     marked expired and left in place.
     """
     loads = table.history()
-    now = now or datetime.utcnow()
+    now = now or _now()
     keep = retained_loads(loads, now, retention)
     drop = [ld.load_id for ld in loads if ld.load_id not in keep and not ld.expired]
     for i in drop:
