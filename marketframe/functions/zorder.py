@@ -18,24 +18,22 @@ DEFAULT_BITS = 8
 SAMPLE_ROWS = 20000
 
 
-def sample_bounds(df: DataFrame, column: str, n_bounds: int, seed: int = 7) -> list:
-    """Up to ``n_bounds`` ascending, distinct split points from a bounded sample."""
-    total = df.count()
+def sample_bounds(df: DataFrame, columns: list[str], n_bounds: int, row_count: int | None = None,
+                  seed: int = 7) -> dict[str, list]:
+    """Per column, up to ``n_bounds`` ascending distinct split points, from one bounded sample."""
+    total = row_count if row_count is not None else df.count()
     if total == 0:
-        return []
+        return {c: [] for c in columns}
     frac = min(1.0, SAMPLE_ROWS / total)
-    sample = (df.select(column).where(F.col(column).isNotNull())
-              .sample(withReplacement=False, fraction=frac, seed=seed)
-              .distinct().orderBy(column).limit(SAMPLE_ROWS).collect())
-    values = [r[0] for r in sample]
-    if len(values) <= n_bounds:
-        return values
-    step = len(values) / (n_bounds + 1)
-    picked = [values[int(round(step * (i + 1))) - 1] for i in range(n_bounds)]
-    out = []
-    for v in picked:
-        if not out or v != out[-1]:
-            out.append(v)
+    sample = df.select(*columns).sample(withReplacement=False, fraction=frac, seed=seed) \
+        .limit(2 * SAMPLE_ROWS).collect()
+    out = {}
+    for i, c in enumerate(columns):
+        values = sorted({r[i] for r in sample if r[i] is not None})
+        if len(values) > n_bounds:
+            step = len(values) / (n_bounds + 1)
+            values = sorted({values[int(round(step * (k + 1))) - 1] for k in range(n_bounds)})
+        out[c] = values
     return out
 
 
@@ -60,17 +58,18 @@ def interleave(buckets: list[Column], bits: int) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
-def zorder_key(df: DataFrame, columns: list[str], bits: int = DEFAULT_BITS) -> Column:
-    """The Morton key of ``columns`` for ``df`` (bounds are sampled from ``df``)."""
+def zorder_key(df: DataFrame, columns: list[str], bits: int = DEFAULT_BITS,
+               row_count: int | None = None) -> Column:
+    """The Morton key of ``columns`` for ``df`` (bounds are sampled from ``df`` in one job)."""
+    bounds = sample_bounds(df, columns, 2 ** bits - 1, row_count)
     if len(columns) == 1:
-        bounds = sample_bounds(df, columns[0], 2 ** bits - 1)
-        return bucket(columns[0], bounds, bits)
-    buckets = [bucket(c, sample_bounds(df, c, 2 ** bits - 1), bits) for c in columns]
-    return interleave(buckets, bits)
+        return bucket(columns[0], bounds[columns[0]], bits)
+    return interleave([bucket(c, bounds[c], bits) for c in columns], bits)
 
 
 def cluster_for_write(df: DataFrame, partition_cols: list[str], cluster_cols: list[str],
-                      num_partitions: int | None = None, bits: int = DEFAULT_BITS) -> DataFrame:
+                      num_partitions: int | None = None, bits: int = DEFAULT_BITS,
+                      row_count: int | None = None) -> DataFrame:
     """Range-partition and sort rows so that each written file covers a narrow Z range.
 
     Rows are range-partitioned on the table's partition columns and the Z key,
@@ -80,7 +79,7 @@ def cluster_for_write(df: DataFrame, partition_cols: list[str], cluster_cols: li
     """
     if not cluster_cols:
         return df
-    key = zorder_key(df, cluster_cols, bits)
+    key = zorder_key(df, cluster_cols, bits, row_count)
     keyed = df.withColumn("_zkey", key)
     order = [*partition_cols, "_zkey", *cluster_cols]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -54,10 +54,16 @@ class Lake:
 
     # ----- silver ------------------------------------------------------------------
     def write_silver(self, rows: DataFrame, table_name: str, loaded_at: datetime | None = None,
-                     max_records_per_file: int | None = None, num_partitions: int | None = None):
-        """Write silver partitioned by year, month, region (those present), clustered in the same write."""
+                     max_records_per_file: int | None = None, num_partitions: int | None = None,
+                     row_count: int | None = None):
+        """Write silver partitioned by year, month, region (those present), clustered in the same write.
+
+        ``row_count`` (an upper bound is enough) sizes the sample for the
+        clustering bounds without a counting pass.
+        """
         parts = silver_partitions(rows)
-        clustered = cluster_for_write(rows, parts, silver_cluster_columns(rows), num_partitions)
+        clustered = cluster_for_write(rows, parts, silver_cluster_columns(rows), num_partitions,
+                                      row_count=row_count)
         return self.table("silver", table_name).write(
             clustered, mode="replace", partition_cols=parts, operation="replace_clustered"
             if silver_cluster_columns(rows) else "replace", loaded_at=loaded_at,
@@ -66,9 +72,10 @@ class Lake:
     def transform_to_silver(self, bronze_table: str, silver_table: str,
                             loaded_at: datetime | None = None, max_records_per_file: int | None = None):
         """Bronze to silver; a missing bronze table is an error and silver is left alone."""
-        bronze = self.table("bronze", bronze_table).read()
+        table = self.table("bronze", bronze_table)
+        bronze = table.read()
         return self.write_silver(refine_to_silver(bronze), silver_table, loaded_at=loaded_at,
-                                 max_records_per_file=max_records_per_file)
+                                 max_records_per_file=max_records_per_file, row_count=table.row_count())
 
     # ----- gold --------------------------------------------------------------------
     def create_gold(self, silver_table: str, gold_table: str, loaded_at: datetime | None = None):

@@ -197,6 +197,11 @@ class LakeTable:
         schema = T.StructType(LOADS_SCHEMA.fields + [T.StructField("expired", T.BooleanType())])
         return self.spark.createDataFrame(rows, schema)
 
+    def row_count(self, version: int | None = None) -> int:
+        """Rows of a version from load metadata (exact unless partitions were overwritten)."""
+        v = self.resolve_version(version)
+        return sum(ld.row_count for ld in self.chain(v))
+
     def latest_version(self) -> int:
         h = self.history()
         if not h:
@@ -342,7 +347,8 @@ class LakeTable:
         (self.spark.createDataFrame(rows, LOADS_SCHEMA).repartition(1)
          .write.mode("append").partitionBy("load_id").parquet(self.loads_path))
         _CREATED.add(self.loads_path)
-        self._loads = None
+        if self._loads is not None:
+            self._loads = sorted(self._loads + list(loads), key=lambda ld: ld.load_id)
 
     def mark_expired(self, load_ids: list[int], at: datetime | None = None) -> None:
         if not load_ids:

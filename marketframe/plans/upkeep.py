@@ -50,7 +50,7 @@ def compact_files(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES,
     ).select(*parts, "_slots")
     if cluster_cols:
         bits = 8
-        key = zorder_key(current, cluster_cols, bits).cast("double") / F.lit(float(2 ** (bits * len(cluster_cols))))
+        key = zorder_key(current, cluster_cols, bits, table.row_count()).cast("double") / F.lit(float(2 ** (bits * len(cluster_cols))))
     else:
         key = F.pmod(F.xxhash64(*current.columns), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
     keyed = current.withColumn("_key", key)
@@ -79,7 +79,7 @@ def cluster_rewrite(table: LakeTable, cluster_cols: list[str] | None = None,
     current = table.read()
     wanted = cluster_cols if cluster_cols is not None else ["customer_id", "transaction_type"]
     present = [c for c in wanted if c in current.columns]
-    out = cluster_for_write(current, latest.partition_cols, present)
+    out = cluster_for_write(current, latest.partition_cols, present, row_count=table.row_count())
     return table.write(out, mode="replace", partition_cols=latest.partition_cols,
                        operation="cluster" if present else "rewrite", loaded_at=loaded_at,
                        max_records_per_file=max_records_per_file, optimize_write=not present)

@@ -25,7 +25,8 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
                   .option("columnNameOfCorruptRecord", CORRUPT)
                   .option("timestampFormat", ISO_MICROS))
         if fmt == "csv":
-            reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+            reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     else:
         reader = reader.schema(schema)
     for k, v in (options or {}).items():
