@@ -510,3 +510,143 @@ FROM (SELECT DISTINCT symbol FROM ({DAILY_BARS_SQL}) b) u
 LEFT JOIN q ON u.symbol = q.symbol LEFT JOIN t ON u.symbol = t.symbol LEFT JOIN dd ON u.symbol = dd.symbol
 LEFT JOIN ({BETA_SQL}) be ON u.symbol = be.symbol
 """
+
+STRATEGY_REPORT_SQL = f"""
+WITH b AS (SELECT *, equity / max(equity) OVER (PARTITION BY strategy_id, symbol ORDER BY bar_ts
+                                                ROWS UNBOUNDED PRECEDING) - 1 AS dd,
+                  position <> coalesce(lag(position) OVER (PARTITION BY strategy_id, symbol ORDER BY bar_ts), 0)
+                    AS chg
+           FROM ({BACKTEST_SQL}) x)
+SELECT strategy_id, symbol, count(*) AS bars, last(equity ORDER BY bar_ts) - 1 AS total_return,
+       CASE WHEN count(*) >= 2 AND stddev_samp(strategy_ret) <> 0
+            THEN avg(strategy_ret) / stddev_samp(strategy_ret) * sqrt(252) END AS sharpe,
+       min(dd) AS max_drawdown, count_if(chg) AS position_changes
+FROM b GROUP BY strategy_id, symbol
+"""
+
+FEATURES_SQL = f"""
+WITH f AS (SELECT symbol, bar_ts, ret, lag(ret, 1) OVER w AS ret_lag1, lag(ret, 2) OVER w AS ret_lag2,
+                  lag(ret, 3) OVER w AS ret_lag3,
+                  CASE WHEN count(ret) OVER w5 = 5 THEN stddev_samp(ret) OVER w5 END AS vol_5,
+                  lead(ret) OVER w AS label, lead(bar_ts) OVER w AS next_ts
+           FROM ({RETURNS_SQL}) r
+           WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts),
+                  w5 AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT symbol, bar_ts, ret, ret_lag1, ret_lag2, ret_lag3, vol_5, label,
+       CASE WHEN CAST(next_ts AT TIME ZONE 'UTC' AS DATE) < DATE '2024-05-01' THEN 'train' ELSE 'test' END AS split
+FROM f
+WHERE ret IS NOT NULL AND ret_lag1 IS NOT NULL AND ret_lag2 IS NOT NULL AND ret_lag3 IS NOT NULL
+  AND vol_5 IS NOT NULL AND label IS NOT NULL
+"""
+
+SECTOR_CORRELATIONS_SQL = f"""
+WITH r AS (SELECT x.symbol, CAST(x.bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, x.ret, s.sector
+           FROM ({RETURNS_SQL}) x JOIN securities s ON x.symbol = s.symbol WHERE s.sector IS NOT NULL),
+syms AS (SELECT DISTINCT symbol, sector FROM r),
+pairs AS (SELECT a.sector, a.symbol AS symbol_a, b.symbol AS symbol_b FROM syms a JOIN syms b
+          ON a.sector = b.sector AND a.symbol < b.symbol),
+obs AS (SELECT a.sector, a.symbol AS symbol_a, b.symbol AS symbol_b, a.ret AS x, b.ret AS y
+        FROM r a JOIN r b ON a.sector = b.sector AND a.bar_date = b.bar_date AND a.symbol < b.symbol
+        WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL),
+st AS (SELECT sector, symbol_a, symbol_b, count(*) AS n, corr(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy
+       FROM obs GROUP BY ALL)
+SELECT p.sector, p.symbol_a, p.symbol_b, coalesce(st.n, 0) AS n_pairs,
+       CASE WHEN st.n >= 3 AND st.vx > 1e-20 AND st.vy > 1e-20 THEN st.c END AS corr
+FROM pairs p LEFT JOIN st USING (sector, symbol_a, symbol_b)
+"""
+
+LEAD_LAG_SQL = f"""
+WITH clean AS ({CLEAN_TICKS_SQL}),
+leader AS (SELECT symbol FROM clean GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1),
+r AS (SELECT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS bar_date, ret FROM ({RETURNS_SQL}) x),
+cal AS (SELECT bar_date, row_number() OVER (ORDER BY bar_date) AS i FROM (SELECT DISTINCT bar_date FROM r) d),
+ri AS (SELECT r.symbol, cal.i, r.ret FROM r JOIN cal USING (bar_date) WHERE r.ret IS NOT NULL),
+fol AS (SELECT DISTINCT symbol FROM index_members WHERE index_id = 'XQEQW'
+        AND symbol <> (SELECT symbol FROM leader)),
+lags AS (SELECT range AS lag FROM range(0, 6)),
+obs AS (SELECT f.symbol AS follower, l.lag, a.ret AS x, b.ret AS y
+        FROM ri a JOIN lags l ON TRUE JOIN ri b ON b.i = a.i + l.lag JOIN fol f ON b.symbol = f.symbol
+        WHERE a.symbol = (SELECT symbol FROM leader)),
+st AS (SELECT follower, lag, count(*) AS n, corr(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy
+       FROM obs GROUP BY ALL)
+SELECT (SELECT symbol FROM leader) AS leader, f.symbol AS follower, CAST(l.lag AS INTEGER) AS lag,
+       coalesce(st.n, 0) AS n_pairs, CASE WHEN st.n >= 3 AND st.vx > 0 AND st.vy > 0 THEN st.c END AS corr
+FROM fol f JOIN lags l ON TRUE LEFT JOIN st ON st.follower = f.symbol AND st.lag = l.lag
+"""
+
+HOLDINGS_SQL = f"""
+WITH pos AS ({POSITIONS_SQL}),
+eod AS (SELECT portfolio_id, symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date,
+               last(position ORDER BY ts, trade_id) AS position FROM pos GROUP BY ALL),
+last_bar AS (SELECT max(CAST(bar_ts AT TIME ZONE 'UTC' AS DATE)) AS d FROM ({DAILY_BARS_SQL}) b),
+closes AS (SELECT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS date, close FROM ({DAILY_BARS_SQL}) b),
+spans AS (SELECT portfolio_id, symbol, min(date) AS first FROM eod GROUP BY ALL),
+grid AS (SELECT portfolio_id, symbol, CAST(g AS DATE) AS date
+         FROM spans, last_bar, generate_series(first, d, INTERVAL 1 DAY) AS t(g) WHERE first <= d),
+held AS (SELECT g.portfolio_id, g.symbol, g.date, e.position FROM grid g
+         ASOF LEFT JOIN eod e ON g.portfolio_id = e.portfolio_id AND g.symbol = e.symbol AND g.date >= e.date)
+SELECT h.portfolio_id, h.symbol, h.date, h.position, c.close AS price FROM held h
+ASOF LEFT JOIN closes c ON h.symbol = c.symbol AND h.date >= c.date
+"""
+
+PORTFOLIO_GRID_SQL = f"""
+SELECT portfolio_id, CAST(g AS DATE) AS date
+FROM (SELECT portfolio_id, min(CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS first FROM ({POSITIONS_SQL}) p GROUP BY 1) s,
+     (SELECT max(CAST(bar_ts AT TIME ZONE 'UTC' AS DATE)) AS d FROM ({DAILY_BARS_SQL}) b) l,
+     generate_series(first, d, INTERVAL 1 DAY) AS t(g)
+WHERE first <= d
+"""
+
+VALUATION_SQL = f"""
+WITH mv AS (SELECT portfolio_id, date, sum(coalesce(position * price, 0)) AS market_value,
+                   sum(abs(coalesce(position * price, 0))) AS gross_exposure FROM ({HOLDINGS_SQL}) h GROUP BY ALL),
+fl AS (SELECT portfolio_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, sum(cash_flow) AS flow
+       FROM ({POSITIONS_SQL}) p GROUP BY ALL),
+j AS (SELECT g.portfolio_id, g.date, coalesce(mv.market_value, 0) AS market_value,
+             coalesce(mv.gross_exposure, 0) AS gross_exposure,
+             sum(coalesce(fl.flow, 0)) OVER (PARTITION BY g.portfolio_id ORDER BY g.date
+                                              ROWS UNBOUNDED PRECEDING) AS cash
+      FROM ({PORTFOLIO_GRID_SQL}) g LEFT JOIN mv USING (portfolio_id, date) LEFT JOIN fl USING (portfolio_id, date))
+SELECT portfolio_id, date, market_value, gross_exposure, cash, market_value + cash AS total_value FROM j
+"""
+
+PORTFOLIO_RISK_SQL = f"""
+WITH p AS (SELECT portfolio_id, total_value - lag(total_value) OVER (PARTITION BY portfolio_id ORDER BY date) AS pnl
+           FROM ({VALUATION_SQL}) v),
+q AS (SELECT portfolio_id, count(pnl) AS n, quantile_cont(pnl, 0.05) AS q5, min(pnl) AS worst FROM p GROUP BY 1),
+t AS (SELECT p.portfolio_id, avg(pnl) AS tail FROM p JOIN q USING (portfolio_id) WHERE pnl <= q5 GROUP BY 1)
+SELECT q.portfolio_id, q.n AS n_days, CASE WHEN q.n > 0 THEN -q.q5 END AS var_95,
+       CASE WHEN q.n > 0 THEN -t.tail END AS es_95, CASE WHEN q.n > 0 THEN q.worst END AS worst_pnl
+FROM q LEFT JOIN t USING (portfolio_id)
+"""
+
+ESG_SQL = f"""
+WITH h AS ({HOLDINGS_SQL}),
+s AS (SELECT h.portfolio_id, h.date, abs(coalesce(h.position * h.price, 0)) AS w,
+             (SELECT r.esg_score FROM company_reports r WHERE r.symbol = h.symbol AND r.esg_score IS NOT NULL
+                AND r.published_at < CAST(h.date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+              ORDER BY r.published_at DESC, r.report_id DESC LIMIT 1) AS score
+      FROM h),
+a AS (SELECT portfolio_id, date, sum(CASE WHEN score IS NOT NULL THEN w * score END) AS ws,
+             sum(CASE WHEN score IS NOT NULL THEN w END) AS wsum, sum(w) AS gross FROM s GROUP BY ALL)
+SELECT g.portfolio_id, g.date, CASE WHEN a.wsum > 0 THEN a.ws / a.wsum END AS esg_score,
+       CASE WHEN a.gross > 0 THEN coalesce(a.wsum, 0) / a.gross END AS coverage
+FROM ({PORTFOLIO_GRID_SQL}) g LEFT JOIN a USING (portfolio_id, date)
+"""
+
+MESSAGE_DECODE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+                  decode(value) AS v
+           FROM quote_messages),
+p AS (SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) AND left(trim(v), 1) = '{' THEN v END AS j FROM m),
+d AS (SELECT topic, "partition", "offset", "timestamp" AS broker_ts,
+             upper(trim(json_extract_string(j, '$.symbol'))) AS symbol,
+             TRY_CAST(json_extract_string(j, '$.ts') AS TIMESTAMPTZ) AS ts,
+             TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) AS price,
+             CAST(TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE) AS BIGINT) AS size,
+             json_extract_string(j, '$.venue') AS venue, v FROM p)
+SELECT topic, "partition", "offset", broker_ts, symbol, ts, price, size, venue,
+       coalesce(v IS NOT NULL AND symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL AND price > 0, false)
+         AS valid
+FROM d
+"""

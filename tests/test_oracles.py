@@ -47,6 +47,15 @@ CASES = {
     "beta": (M.beta, M.BETA_SQL),
     "benchmark_tracking": (M.benchmark_tracking, M.BENCHMARK_SQL),
     "risk_metrics": (M.risk_metrics, M.RISK_METRICS_SQL),
+    "strategy_report": (M.strategy_report, M.STRATEGY_REPORT_SQL),
+    "return_features": (M.return_features, M.FEATURES_SQL),
+    "sector_correlations": (M.sector_correlations, M.SECTOR_CORRELATIONS_SQL),
+    "lead_lag_correlation": (M.lead_lag_correlation, M.LEAD_LAG_SQL),
+    "portfolio_valuation": (M.portfolio_valuation, M.VALUATION_SQL),
+    "portfolio_risk": (M.portfolio_risk, M.PORTFOLIO_RISK_SQL),
+    "portfolio_esg_exposure": (M.portfolio_esg_exposure, M.ESG_SQL),
+    "quote_message_decode": (M.quote_message_decode, M.MESSAGE_DECODE_SQL),
+    "silver_cluster_rewrite": (L.silver_cluster_rewrite, L.SILVER_SQL),
 }
 
 
