@@ -650,3 +650,22 @@ SELECT topic, "partition", "offset", broker_ts, symbol, ts, price, size, venue,
          AS valid
 FROM d
 """
+
+QUOTE_PAYLOADS_SQL = """
+WITH ok AS (SELECT * FROM quote_payloads WHERE http_status = 200 AND json_valid(body)),
+a AS (SELECT provider, json_extract_string(body, '$.symbol') AS symbol, unnest(json_extract(body, '$.quotes[*]')) AS q,
+             trade_date, fetch_id, fetched_at FROM ok WHERE provider = 'feed_alpha'),
+af AS (SELECT provider, symbol, TRY_CAST(q ->> 'ts' AS TIMESTAMPTZ) AS ts, TRY_CAST(q ->> 'price' AS DOUBLE) AS price,
+              CAST(TRY_CAST(q ->> 'size' AS DOUBLE) AS BIGINT) AS size, trade_date, fetch_id, fetched_at FROM a),
+b AS (SELECT provider, json_extract_string(body, '$.meta.ticker') AS symbol, json_extract(body, '$.series') AS s,
+             unnest(json_keys(body, '$.series')) AS k, trade_date, fetch_id, fetched_at
+      FROM ok WHERE provider = 'feed_beta'),
+bf AS (SELECT provider, symbol, timezone('UTC', TRY_STRPTIME(k, '%Y-%m-%d %H:%M:%S')) AS ts,
+              TRY_CAST(json_extract_string(s, '$."' || k || '".p') AS DOUBLE) AS price,
+              CAST(TRY_CAST(json_extract_string(s, '$."' || k || '".v') AS DOUBLE) AS BIGINT) AS size,
+              trade_date, fetch_id, fetched_at FROM b),
+u AS (SELECT * FROM af UNION ALL SELECT * FROM bf)
+SELECT provider, symbol, ts, price, size, trade_date, fetch_id FROM u
+QUALIFY row_number() OVER (PARTITION BY provider, symbol, ts ORDER BY fetched_at DESC, fetch_id DESC,
+                           price DESC NULLS LAST, size DESC NULLS LAST) = 1
+"""

@@ -56,6 +56,7 @@ CASES = {
     "portfolio_esg_exposure": (M.portfolio_esg_exposure, M.ESG_SQL),
     "quote_message_decode": (M.quote_message_decode, M.MESSAGE_DECODE_SQL),
     "silver_cluster_rewrite": (L.silver_cluster_rewrite, L.SILVER_SQL),
+    "quote_payload_ingest": (M.quote_payload_ingest, M.QUOTE_PAYLOADS_SQL),
 }
 
 
