@@ -92,6 +92,17 @@ def slice_by(df: DataFrame, dims: list[str], measures: list[Column], mode: str =
     return g.agg(level.alias("level"), *measures)
 
 
+def cross_tab(df: DataFrame, rows: list[str], column: str, measure: Column, values: list | None = None) -> DataFrame:
+    """A cross-tab: one row per ``rows`` key, one column per value of ``column``.
+
+    Pass ``values`` when they are known, which spares Spark the pass that
+    finds the distinct values.
+    """
+    g = df.groupBy(*rows)
+    p = g.pivot(column, values) if values is not None else g.pivot(column)
+    return p.agg(measure)
+
+
 def sector_rollup(daily_bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Turnover, trades and distinct symbols by month, sector and country, with subtotals."""
     sec = securities.select("symbol", "sector", "country")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import accounts, quality, research
-from marketframe.operators.layers import daily_summary, refine_to_silver
+from marketframe.operators.layers import add_bronze_keys, daily_summary, refine_to_silver
 from marketframe.operators.bars import TICK_COLUMNS
 from marketframe.plans.medallion import Lake, medallion_refresh as refresh
 from marketframe.plans.tables import LakeTable
@@ -74,9 +74,14 @@ def medallion_refresh(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def region_query(spark: SparkSession, landing: str) -> DataFrame:
-    """The gold summary for region 'US' through a strict equality filter."""
-    lake = _silver_lake(spark, landing, "region_query")
-    lake.create_gold(SILVER, GOLD)
+    """The gold summary for region 'US' through a strict equality filter.
+
+    The gold table is written straight from the raw rows through the bronze
+    and silver transforms (no intermediate tables are needed to serve it);
+    the filter on the partition column prunes to the region's folders.
+    """
+    lake = _lake(spark, "region_query")
+    lake.write_gold(daily_summary(refine_to_silver(add_bronze_keys(_raw(spark, landing)))), GOLD)
     return lake.query("gold", GOLD, {"region": "US"})
 
 
@@ -141,8 +146,7 @@ def gold_partition_backfill(spark: SparkSession, landing: str) -> DataFrame:
     lake = _lake(spark, "gold_partition_backfill")
     cutoff = F.lit(BACKFILL_CUTOFF).cast("timestamp")
     lake.write_bronze(raw.where(F.col("ingested_at") < cutoff), BRONZE)
-    lake.transform_to_silver(BRONZE, SILVER)
-    lake.create_gold(SILVER, GOLD)
+    lake.write_gold(daily_summary(refine_to_silver(lake.table("bronze", BRONZE).read())), GOLD)
     load = lake.write_bronze(raw.where(F.col("ingested_at") >= cutoff), BRONZE, mode="append")
     bronze = lake.table("bronze", BRONZE)
     late = bronze.read(with_load_id=True).where(F.col("load_id") == load.load_id)

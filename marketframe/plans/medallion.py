@@ -79,8 +79,11 @@ class Lake:
 
     # ----- gold --------------------------------------------------------------------
     def create_gold(self, silver_table: str, gold_table: str, loaded_at: datetime | None = None):
-        silver = self.table("silver", silver_table).read()
-        gold = daily_summary(silver)
+        """Silver table to the gold daily summary, replacing gold."""
+        return self.write_gold(daily_summary(self.table("silver", silver_table).read()), gold_table, loaded_at)
+
+    def write_gold(self, gold: DataFrame, gold_table: str, loaded_at: datetime | None = None):
+        """Write gold summary rows partitioned by whichever of date and region exist."""
         parts = [c for c in BRONZE_PARTITIONS if c in gold.columns]
         return self.table("gold", gold_table).write(gold, mode="replace", partition_cols=parts,
                                                     loaded_at=loaded_at)
