@@ -16,6 +16,7 @@ from marketframe.operators import accounts, quality, research
 from marketframe.operators.layers import add_bronze_keys, daily_summary, refine_to_silver
 from marketframe.operators.bars import TICK_COLUMNS
 from marketframe.plans.medallion import Lake, medallion_refresh as refresh
+from marketframe.plans.sql import run_sql
 from marketframe.plans.tables import LakeTable
 from marketframe.plans import upkeep
 from marketframe.session import new_work_dir
@@ -106,8 +107,8 @@ def sql_date_region_query(spark: SparkSession, landing: str) -> DataFrame:
     """Bronze rows from a date onward within one region, through SQL with bound parameters."""
     lake = _lake(spark, "sql_date_region_query")
     lake.write_bronze(_raw(spark, landing), BRONZE)
-    lake.table("bronze", BRONZE).read().createOrReplaceTempView("transactions")
-    return spark.sql(DATE_REGION_SQL, args={"since": date(2024, 6, 1), "region": "US"})
+    return run_sql(spark, DATE_REGION_SQL, {"transactions": lake.table("bronze", BRONZE).read()},
+                   {"since": date(2024, 6, 1), "region": "US"})
 
 
 LOOKUP_IDS = ["C000000001", "C000000002", "C010000001", "C999999999"]
