@@ -310,8 +310,12 @@ class LakeTable:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         for k, v in (writer_options or {}).items():
             writer = writer.option(k, v)
-        writer.parquet(target)
+        if _hadoop_exists(self.spark, target):
+            # an unfinished earlier attempt of this load: replace it only if this process made it
+            if not remove_created(self.spark, target):
+                raise RuntimeError(f"{target} holds an unfinished load written by another run")
         _CREATED.add(target)
+        writer.parquet(target)
         rows = int(obs.get["rows"])
         load = Load(load_id, base, _to_utc_naive(loaded_at) if loaded_at else _now(),
                     operation or mode, rows, df.schema.json(), parts,

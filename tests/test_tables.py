@@ -152,3 +152,21 @@ def test_keyed_upsert_bulk_equals_one_by_one(spark, work):
     assert {tuple(r) for r in bulk.read().collect()} == want
     assert {tuple(r) for r in single.read().collect()} == want
     assert single.upsert(df.where(F.col("ts") == 3)) is None
+
+
+def test_failed_write_is_retried_cleanly(spark, work):
+    from pyspark.sql.functions import udf
+
+    t = LakeTable(spark, f"{work}/t")
+    t.write(rows(spark, 3))
+
+    @udf("double")
+    def boom(x):
+        raise ValueError("made-up failure for the test")
+
+    bad = rows(spark, 2).withColumn("amount", boom("amount"))
+    with pytest.raises(Exception):
+        t.write(bad, mode="append")
+    assert len(t.history()) == 1 and t.read().count() == 3
+    t.write(rows(spark, 2, "GB", 10), mode="append")
+    assert t.history()[-1].load_id == 1 and t.read().count() == 5
