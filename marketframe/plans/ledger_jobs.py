@@ -117,7 +117,9 @@ LOOKUP_IDS = ["C000000001", "C000000002", "C010000001", "C999999999"]
 def point_lookup(spark: SparkSession, landing: str) -> DataFrame:
     """Bronze rows of a handful of customers, from files written with a Bloom filter on customer_id."""
     lake = _lake(spark, "point_lookup")
-    lake.write_bronze(_raw(spark, landing), BRONZE, writer_options=upkeep.bloom_options(["customer_id"]))
+    raw = _raw(spark, landing)
+    ndv = upkeep.distinct_per_partition(add_bronze_keys(raw), "customer_id", ["date", "region"])
+    lake.write_bronze(raw, BRONZE, writer_options=upkeep.bloom_options(["customer_id"], int(ndv * 1.1) + 1))
     return upkeep.point_lookup(lake.table("bronze", BRONZE).read(), "customer_id", LOOKUP_IDS)
 
 

@@ -239,14 +239,28 @@ def table_statistics(df: DataFrame, by: list[str], columns: dict[str, list[str]]
 BLOOM_OPTION = "parquet.bloom.filter.enabled#{}"
 
 
-def bloom_options(columns: list[str], expected_ndv: int | None = None) -> dict:
-    """Parquet writer options that add a Bloom filter on each column."""
-    opts = {BLOOM_OPTION.format(c): "true" for c in columns}
-    if expected_ndv:
-        opts.update({f"parquet.bloom.filter.expected.ndv#{c}": str(expected_ndv) for c in columns})
+def bloom_options(columns: list[str], expected_ndv: int, fpp: float = 0.01) -> dict:
+    """Parquet writer options that add a Bloom filter on each column, sized for
+    ``expected_ndv`` distinct values per file at false-positive rate ``fpp``.
+
+    Without a size, the writer gives every file a filter of the maximum size
+    (1 MiB), which dwarfs small files.
+    """
+    opts = {}
+    for c in columns:
+        opts[BLOOM_OPTION.format(c)] = "true"
+        opts[f"parquet.bloom.filter.expected.ndv#{c}"] = str(max(1, int(expected_ndv)))
+        opts[f"parquet.bloom.filter.fpp#{c}"] = str(fpp)
     return opts
 
 
+def distinct_per_partition(df: DataFrame, column: str, partition_cols: list[str]) -> int:
+    """The largest approximate count of distinct ``column`` values in any table partition,
+    an upper bound for the values one file holds."""
+    per = df.groupBy(*partition_cols).agg(F.approx_count_distinct(column).alias("_d"))
+    return int(per.agg(F.max("_d")).first()[0] or 1)
+
+
 def point_lookup(df: DataFrame, column: str, values: list) -> DataFrame:
     """Rows whose column equals one of the values exactly; the In filter reaches the
     Parquet reader, which skips row groups by statistics and Bloom filters."""

@@ -74,40 +74,55 @@ class TickLandingSink:
         decoded.unpersist()
 
 
-def dedup_ticks(stream: DataFrame, delay_minutes: int = 10) -> DataFrame:
+DEDUP_BUCKETS = 1024
+
+
+def dedup_ticks(stream: DataFrame, delay_minutes: int = 10, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Keep the first copy of each tick_id and later copies only after the delay passed.
 
-    Per tick_id the state is the last kept ``received_at``; rows are taken in
-    ``received_at`` order and the state times out when the event-time
-    watermark passes it plus the delay, so state stays bounded by the delay.
+    The rule: per tick_id, rows in ``received_at`` order; a row is kept when
+    it is the first or arrives more than the delay after the last kept row.
+    State is keyed by a hash bucket of tick_id and holds, per id seen within
+    the delay, its last kept ``received_at``; entries older than the
+    event-time watermark are pruned, so state stays bounded by the delay, and
+    each micro-batch makes one Python call per bucket rather than per id.
     """
     delay_us = delay_minutes * 60 * 1_000_000
     cols = bars_op.TICK_COLUMNS
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
+        wm_us = int(state.getCurrentWatermarkMs()) * 1000
+        last = dict(zip(*state.get)) if state.exists else {}
+        if not state.hasTimedOut:
+            rows = pd.concat(list(pdfs), ignore_index=True)
+            if len(rows):
+                rows = rows.sort_values(["tick_id", "received_at"], kind="mergesort")
+                stamps = rows["received_at"].astype("int64").to_numpy() // 1000
+                ids = rows["tick_id"].to_numpy()
+                keep = []
+                for i, (tid, t) in enumerate(zip(ids.tolist(), stamps.tolist())):
+                    prev = last.get(tid)
+                    if prev is None or t - prev > delay_us:
+                        keep.append(i)
+                        last[tid] = t
+                if keep:
+                    yield rows.iloc[keep][cols]
+        last = {k: v for k, v in last.items() if v + delay_us >= wm_us}
+        if not last:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        kept = []
-        for pdf in pdfs:
-            for row in pdf.sort_values("received_at", kind="mergesort").itertuples(index=False):
-                t = pd.Timestamp(row.received_at).value // 1000
-                if last is None or t - last > delay_us:
-                    kept.append(row)
-                    last = t
-        if last is not None:
-            state.update((int(last),))
-            wm = state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(max(int(last // 1000 + delay_us // 1000 + 1), int(wm) + 1))
-        if kept:
-            yield pd.DataFrame(kept, columns=cols)
+        state.update((list(last.keys()), list(last.values())))
+        state.setTimeoutTimestamp(max(min(last.values()) // 1000 + delay_us // 1000 + 1,
+                                      int(state.getCurrentWatermarkMs()) + 1))
 
     schema = ("tick_id bigint, symbol string, ts timestamp, price double, size bigint, venue string, "
               "condition string, received_at timestamp")
-    return (stream.select(*cols).withWatermark("received_at", f"{delay_minutes} minutes")
-            .groupBy("tick_id")
-            .applyInPandasWithState(step, schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout))
+    bucket = F.pmod(F.xxhash64("tick_id"), F.lit(buckets))
+    return (stream.select(*cols).withColumn("_bucket", bucket)
+            .withWatermark("received_at", f"{delay_minutes} minutes")
+            .groupBy("_bucket")
+            .applyInPandasWithState(step, schema, "ids array<long>, last_us array<long>", "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 def on_time_clean_ticks(stream: DataFrame, securities: DataFrame, lateness_minutes: int = 10) -> DataFrame:

@@ -132,10 +132,13 @@ def test_backup_is_current_rows_only(spark, work):
 
 def test_bloom_lookup(spark, work):
     t = LakeTable(spark, f"{work}/t")
-    t.write(rows(spark, 50), writer_options=upkeep.bloom_options(["customer_id"]))
+    t.write(rows(spark, 50), writer_options=upkeep.bloom_options(["customer_id"], 10))
     got = upkeep.point_lookup(t.read(), "customer_id", ["C1", "C999"])
     assert got.count() == len([i for i in range(50) if i % 7 == 1])
     plan = got._jdf.queryExecution().executedPlan().toString()
+    sizes = [os.path.getsize(os.path.join(r, f)) for r, _, fs in os.walk(t.data_path) for f in fs
+             if f.endswith(".parquet")]
+    assert max(sizes) < 64 * 1024
     assert "PushedFilters: [In(customer_id" in plan or "customer_id IN" in plan
 
 
