@@ -77,3 +77,36 @@ def test_table_statistics_except_bytes(spark, sf):
 def test_custom_metric_is_average_true_range(spark, sf):
     out = M.custom_metric(spark, sf).where(F.col("atr_10").isNotNull()).limit(50).collect()
     assert out and all(r["atr_10"] >= 0 for r in out)
+
+
+def test_lead_lag_matches_brute_force_across_months(spark):
+    from datetime import date, timedelta
+
+    from marketframe.operators.risk import lead_lag
+
+    # made-up returns over about five months with gaps, a missing follower day and a null return
+    rng = np.random.default_rng(7)
+    days = [date(2023, 12, 20) + timedelta(days=i) for i in range(150) if i % 7 not in (3, 4)]
+    rows = []
+    for d in days:
+        rows.append(("LEAD", d, float(rng.normal())))
+        if d.day != 1:
+            rows.append(("F1", d, float(rng.normal())))
+        rows.append(("F2", d, None if d.day == 15 else float(rng.normal())))
+    rets = spark.createDataFrame([(s, d, r) for s, d, r in rows], "symbol string, bar_ts date, ret double") \
+        .withColumn("bar_ts", F.col("bar_ts").cast("timestamp"))
+    followers = spark.createDataFrame([("F1",), ("F2",), ("LEAD",)], "symbol string")
+    got = {(r["follower"], r["lag"]): (r["n_pairs"], r["corr"])
+           for r in lead_lag(rets, "LEAD", followers, 5).collect()}
+
+    cal = sorted({d for _, d, _ in rows})
+    pos = {d: i for i, d in enumerate(cal)}
+    series = {s: {pos[d]: r for s2, d, r in rows if s2 == s and r is not None} for s in ("LEAD", "F1", "F2")}
+    assert set(got) == {(f, k) for f in ("F1", "F2") for k in range(6)}
+    for f in ("F1", "F2"):
+        for k in range(6):
+            pairs = [(x, series[f][i + k]) for i, x in series["LEAD"].items() if i + k in series[f]]
+            n, corr = got[(f, k)]
+            assert n == len(pairs)
+            want = np.corrcoef(np.array(pairs).T)[0, 1]
+            assert math.isclose(corr, want, rel_tol=1e-9, abs_tol=1e-12)
