@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import decontamination, mixing, near_duplicates, token_files, toxicity
+from marketframe.llm import decontamination, language, mixing, near_duplicates, quality, token_files, toxicity
 from marketframe.sources.landed import read_landed
 
 
@@ -48,3 +48,15 @@ def token_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Token files of all documents in ascending doc_id order, read back: position, length and checksum of each."""
     path = token_files.write_token_files(spark, read_landed(spark, landing_dir, "documents"), vocabulary_file())
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def document_languages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Predict the language of every document; fold 0 of 5 is held out from learning."""
+    docs, held_out = read_landed(spark, landing_dir, "documents"), fold_of("doc_id", 5) == 0
+    model = language.learn_languages(spark, docs.where(~held_out))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return quality.judge_quality(spark, read_landed(spark, landing_dir, "documents"))
