@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import decontamination, language, mixing, near_duplicates, quality, token_files, toxicity
+from marketframe.llm import (
+    chat, decontamination, language, mixing, near_duplicates, quality, token_files, toxicity, warc_archive,
+)
 from marketframe.sources.landed import read_landed
 
 
@@ -60,3 +62,14 @@ def document_languages(spark: SparkSession, landing_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return quality.judge_quality(spark, read_landed(spark, landing_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every turn of the conversations, with its role repaired and its text rendered."""
+    return chat.format_chats(spark, read_landed(spark, landing_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and the records read back from them."""
+    folder, packages = warc_archive.write_archives(spark, read_landed(spark, landing_dir, "pages"))
+    return warc_archive.read_archives(folder, packages).drop("payload")
