@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.batches import text_pieces
 from marketframe.llm.words import SHINGLE_WORDS, WordHasher, shingles
 
 THRESHOLD = 0.8
 RADIUS = 15
 BLOCKS = 4
 ITEMS_AT_ONCE = 20_000
-PIECE = 50_000
+PIECE = 20_000
 
 _BITS = np.arange(64, dtype=np.uint64)
 
@@ -52,8 +53,8 @@ class PassageIndex:
     """Finds the items of a benchmark in documents."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float, radius: int) -> None:
-        self.threshold, self.radius = threshold, radius
-        words, offsets = WordHasher()(pa.array([text for _, text in items], pa.string()))
+        self.threshold, self.radius, self.hasher = threshold, radius, WordHasher()
+        words, offsets = self.hasher(pa.array([text for _, text in items], pa.string()))
         values, at = shingles(words, offsets)
         long_enough = np.flatnonzero(np.diff(offsets) >= SHINGLE_WORDS)
         self.ids = [items[k][0] for k in long_enough]
@@ -91,7 +92,7 @@ class PassageIndex:
         """Row, item, first word and similarity of the best window for each row and item."""
         if not self.sizes:
             return []
-        words, offsets = WordHasher()(text)
+        words, offsets = self.hasher(text)
         values, at = shingles(words, offsets)
         hits = np.flatnonzero(self.maybe[values >> np.uint64(44)])
         hits = hits[self.weigh(values[hits])[1]] if len(hits) else hits
@@ -154,7 +155,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float =
     for items in _item_blocks(benchmark):
         def search(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
             index = PassageIndex(items, threshold, radius)
-            for batch in batches:
+            for batch in text_pieces(batches, 1):
                 rows = index.find(batch.column(1))
                 if rows:
                     row, item, word, similarity = zip(*rows)
@@ -176,7 +177,7 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold:
     for items in _item_blocks(benchmark):
         def keep(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
             index = PassageIndex(items, threshold, radius)
-            for batch in batches:
+            for batch in text_pieces(batches, at):
                 mask = np.ones(batch.num_rows, bool)
                 mask[[row for row, *_ in index.find(batch.column(at))]] = False
                 yield batch.filter(pa.array(mask))

@@ -9,10 +9,11 @@ other, are the token stream.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketframe.llm.batches import text_pieces
 from marketframe.session import new_work_dir
 
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 # A space before any other character always starts a new token.
-_WORD_START = re.compile(r" (?=\S)")
+_WORD_START = re.compile(r"(?= \S)")
 
 
 class Encoder:
@@ -39,39 +41,37 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str) -> None:
+        # One thread per task: Spark has given every core its own task, and more threads cost more than they bring here.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> Iterator[int]:
-        first, *rest = _WORD_START.split(text)
-        pieces = [first, *(" " + piece for piece in rest)]
-        known = self.known
-        unseen = [piece for piece in set(pieces) if piece not in known]
-        if unseen:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                unseen = list(set(pieces))
-            for piece, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                known[piece] = encoding.ids
-        return chain.from_iterable(map(known.__getitem__, pieces))
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        pieces, known = [_WORD_START.split(text) for text in texts], self.known
+        unseen = [piece for piece in set().union(*pieces) if piece not in known]
+        for piece, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            known[piece] = array("i", encoding.ids).tobytes()
+        return [b"".join(map(known.__getitem__, own)) for own in pieces]
 
 
 def _encode(vocabulary: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, at = Encoder(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = [np.fromiter(chain(encoder(text or ""), (end_id,)), np.int32) for text in part.column(1).to_pylist()]
-                sizes = np.array([len(i) for i in ids], np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.full(len(ids), shard, np.int32)), pa.array(at + ends[:-1]), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(ids)))],
-                    ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
-                at += int(ends[-1])
+        end = array("i", [end_id]).tobytes()
+        for batch in text_pieces(batches, 1):
+            ids = [own + end for own in encoder([text or "" for text in batch.column(1).to_pylist()])]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.full(len(ids), shard, np.int32)), pa.array(at + ends[:-1]),
+                 pa.array(np.diff(ends)),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+                ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
+            at += int(ends[-1])
     return encode
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.batches import text_pieces
 from marketframe.llm.tables import written
 
 THRESHOLD = 0.7
@@ -27,6 +28,7 @@ SAMPLE_DOCS = 20_000
 STEM = range(4, 13)
 PURITY = 0.95
 COMPANY = 0.9
+WORDS = "\twords"
 
 # Letters of other scripts and digits that stand in for Latin letters; l, 1 and i look alike.
 LOOKALIKES = str.maketrans(
@@ -86,35 +88,58 @@ class Lexicon:
         return score
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task: in how many toxic and clean texts each word beginning and each whole word stands."""
-    seen = {1: Counter(), 0: Counter()}
-    for batch in batches:
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            terms = set()
-            words = fold(text or "").split()
-            for word in set(words):
-                terms.add(word + " ")
-                terms.update(word[:n] for n in STEM if n <= len(word))
-            seen[toxic].update(terms)
-            seen[toxic]["\ttexts"] += 1
-            seen[toxic]["\twords"] += len(words)
-    terms = list(seen[0].keys() | seen[1].keys())
-    for at in range(0, len(terms), 50_000):
-        part = terms[at:at + 50_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([seen[1][t] for t in part], pa.int64()),
-                                          pa.array([seen[0][t] for t in part], pa.int64())], ["term", "toxic", "clean"])
+def _beginnings(words: set[str]) -> set[str]:
+    return {word[:n] for word in words for n in STEM if n <= len(word)}
+
+
+def _counted(terms: Counter) -> Iterator[pa.RecordBatch]:
+    names, numbers = list(terms.keys()), list(terms.values())
+    for at in range(0, len(names), 50_000):
+        yield pa.RecordBatch.from_arrays([pa.array(names[at:at + 50_000], pa.string()),
+                                          pa.array(numbers[at:at + 50_000], pa.int64())], ["term", "texts"])
+
+
+def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word beginning stands."""
+    for batch in text_pieces(batches, 0):
+        seen: Counter = Counter()
+        for text in batch.column(0).to_pylist():
+            seen.update(_beginnings(set(fold(text or "").split())))
+        yield from _counted(seen)
+
+
+def _count_clean(terms: set[str]):
+    """In how many texts each of the terms stands, and each whole word that begins with one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, 0):
+            seen: Counter = Counter()
+            for text in batch.column(0).to_pylist():
+                words = fold(text or "").split()
+                seen.update(_beginnings(set(words)) & terms)
+                seen[WORDS] += len(words)
+            yield from _counted(seen)
+    return count
 
 
 def _held_terms(terms: set[str]):
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted({w[:n] for w in fold(t or "").split() for n in STEM if n <= len(w)} & terms)
-                     for t in batch.column(0).to_pylist()]
+        for batch in text_pieces(batches, 0):
+            found = [sorted(_beginnings(set(fold(t or "").split())) & terms) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["terms"])
     return held
 
 
+def _extensions(terms: set[str]):
+    """The whole words of each text that begin with one of the terms."""
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, 0):
+            seen: Counter = Counter()
+            for text in batch.column(0).to_pylist():
+                seen.update(w for w in set(fold(text or "").split()) if any(w[:n] in terms for n in STEM))
+            yield from _counted(seen)
+    return extend
+
+
 def _independent(held: list[set[str]]) -> list[str]:
     """Terms that do not just accompany a more frequent one.
 
@@ -145,31 +170,33 @@ def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    counts = written(spark, sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
-                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                     .where("toxic >= 3 or clean >= 2"), "terms")
-    total = {r.term: r for r in counts.where("term in ('\ttexts', '\twords')").collect()}
-    if "\ttexts" not in total or not total["\ttexts"].toxic:
+    sample = written(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
+                     "labelled")
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic:
         return Lexicon({})
-    toxic, clean = total["\ttexts"].toxic, total["\ttexts"].clean
     share = toxic / (toxic + clean)
     # All of n texts drawn at random are toxic with the chance share^n, which has to be under 0.00001.
     least = max(3, math.ceil(math.log(1e-5) / math.log(min(0.5, share))))
-    rows = {r.term: r for r in counts.where(
-        (F.col("toxic") >= least) & (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("clean")))
-        & ~F.col("term").rlike("[ \t]")).collect()}
-    terms: dict[str, float] = {}
-    held = [set(r.terms) for r in sample.where("toxic = 1").select("text").mapInArrow(
-        _held_terms(set(rows)), "terms array<string>").collect()]
-    for term in _independent(held):
-        row = rows[term]
-        terms[term] = math.log((row.toxic + 0.5) / (toxic + 1)) - math.log((row.clean + 0.5) / (clean + 1))
-    known = spark.createDataFrame([(t,) for t in terms], "stem string") if terms else None
-    exceptions = [] if known is None else [r.term.strip() for r in counts.where(
-        "term like '% ' and clean > toxic").join(F.broadcast(known), F.expr("startswith(term, stem)")).select("term").collect()]
-    strongest = max(terms.values(), default=0.0)
-    return Lexicon(terms, exceptions, 0.5 * strongest / (total["\twords"].clean + 1), math.log(share / (1 - share + 1e-9)))
+    bad, good = sample.where("toxic = 1").select("text"), sample.where("toxic = 0").select("text")
+
+    def totals(texts: DataFrame, count) -> DataFrame:
+        return texts.mapInArrow(count, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+
+    in_bad = {r.term: r.texts for r in totals(bad, _count_beginnings).where(F.col("texts") >= least).collect()}
+    in_good = {r.term: r.texts for r in totals(good, _count_clean(set(in_bad))).collect()}
+    pure = {t for t, n in in_bad.items() if n >= PURITY * (n + in_good.get(t, 0))}
+    held = [set(r.terms) for r in bad.mapInArrow(_held_terms(pure), "terms array<string>").collect()]
+    terms = {t: math.log((in_bad[t] + 0.5) / (toxic + 1)) - math.log((in_good.get(t, 0) + 0.5) / (clean + 1))
+             for t in _independent(held)}
+    exceptions = []
+    if any(in_good.get(t) for t in terms):
+        innocent = totals(good, _extensions(set(terms))).where("texts >= 2")
+        guilty = totals(bad, _extensions(set(terms))).withColumnRenamed("texts", "bad")
+        exceptions = [r.term for r in innocent.join(guilty, "term", "left").where("texts > coalesce(bad, 0)").collect()]
+    chance = 0.5 * max(terms.values(), default=0.0) / (in_good.get(WORDS, 0) + 1)
+    return Lexicon(terms, exceptions, chance, math.log(share / (1 - share + 1e-9)))
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
@@ -180,7 +207,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESH
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = lexicon.scorer()
-        for batch in batches:
+        for batch in text_pieces(batches, 1):
             values = np.array([scorer(t) for t in batch.column(1).to_pylist()], np.float64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values),
                                               pa.array((values >= threshold).astype(np.int32))],
@@ -195,6 +222,6 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOL
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = lexicon.scorer()
-        for batch in batches:
+        for batch in text_pieces(batches, at):
             yield batch.filter(pa.array([scorer(t) < threshold for t in batch.column(at).to_pylist()], pa.bool_()))
     return docs.mapInArrow(keep, docs.schema)
