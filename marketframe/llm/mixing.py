@@ -38,9 +38,9 @@ def repetition_rates(docs: DataFrame, weights: DataFrame) -> DataFrame:
         F.coalesce(F.col("_weight") / F.col("_sum") * F.col("_all") / F.col("documents"), F.lit(0.0)).alias("rate"))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """The cumulative Poisson distribution at 0, 1, 2, ..., up to where only 1e-15 or so is left."""
-    return F.when(rate > 0, F.expr("""
+def poisson_steps() -> Column:
+    """The cumulative Poisson distribution with the mean in column rate, at 0, 1, 2, ..., until about 1e-15 is left."""
+    return F.when(F.col("rate") > 0, F.expr("""
         aggregate(
             sequence(0, cast(ceil(rate + 10 * sqrt(rate) + 20) as int)),
             named_struct('log', -rate, 'sum', 0D, 'steps', cast(array() as array<double>)),
@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED) -> DataFr
     its draw says. Rows that repeat a doc_id are drawn alike. Texts may be null or empty.
     An empty table gives no rows.
     """
-    rates = repetition_rates(docs.select("source"), weights).withColumn("_steps", poisson_steps(F.col("rate")))
+    rates = repetition_rates(docs.select("source"), weights).withColumn("_steps", poisson_steps())
     rates = rates.select(F.col("source").alias("_source"), "_steps")
     # One row per source: the copy sent to every task is bounded by the count, and a larger table is joined by shuffle.
     if rates.count() <= BROADCAST_ROWS:

@@ -108,7 +108,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     sizes = np.where(count >= SHINGLE_WORDS, count - SHINGLE_WORDS + 1, np.minimum(count, 1))
     out = np.concatenate([[0], np.cumsum(sizes)])
     total = np.zeros(len(words), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(min(SHINGLE_WORDS, len(words))):
         total[:len(words) - k] += words[k:] * _PLACE[k]
     for row in np.flatnonzero((count > 0) & (count < SHINGLE_WORDS)):
         own = words[offsets[row]:offsets[row + 1]]
