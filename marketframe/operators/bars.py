@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.accounts import earliest_per_key
 
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "size", "venue", "condition", "received_at"]
+PRICE_COLUMNS = ["tick_id", "symbol", "ts", "price", "size", "received_at"]
 BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "vwap", "trade_count"]
 
 
@@ -22,15 +23,16 @@ def normalize_symbol(c: Column | str) -> Column:
     return F.upper(F.trim(c))
 
 
-def clean_ticks(ticks: DataFrame, securities: DataFrame) -> DataFrame:
+def clean_ticks(ticks: DataFrame, securities: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Ticks with a known symbol (trimmed, upper-cased), positive price and size, one per tick_id.
 
     Of copies sharing a tick_id the earliest received_at is kept. The symbol
     master is a reference table sized by the listed universe; Catalyst
-    broadcasts it by its measured size.
+    broadcasts it by its measured size. ``columns`` limits what is read; bars need
+    only ``PRICE_COLUMNS``.
     """
     known = securities.select(F.col("symbol").alias("_known")).distinct()
-    t = (ticks.select(*TICK_COLUMNS)
+    t = (ticks.select(*(columns or TICK_COLUMNS))
          .withColumn("symbol", normalize_symbol("symbol"))
          .where(F.col("price").isNotNull() & (F.col("price") > 0) & (F.col("size") > 0)))
     t = t.join(known, t["symbol"] == known["_known"], "left_semi")

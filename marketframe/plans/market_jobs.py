@@ -17,17 +17,17 @@ from marketframe.session import new_work_dir
 from marketframe.sources.landed import read_landed
 
 
-def _clean_ticks(spark: SparkSession, landing: str) -> DataFrame:
+def _clean_ticks(spark: SparkSession, landing: str, columns: list[str] | None = None) -> DataFrame:
     return bars_op.clean_ticks(read_landed(spark, landing, "market_ticks"),
-                               read_landed(spark, landing, "securities"))
+                               read_landed(spark, landing, "securities"), columns)
 
 
 def daily_bar_frame(spark: SparkSession, landing: str) -> DataFrame:
-    return bars_op.bars(_clean_ticks(spark, landing), "1 day")
+    return bars_op.bars(_clean_ticks(spark, landing, bars_op.PRICE_COLUMNS), "1 day")
 
 
 def hourly_bar_frame(spark: SparkSession, landing: str) -> DataFrame:
-    return bars_op.bars(_clean_ticks(spark, landing), "1 hour")
+    return bars_op.bars(_clean_ticks(spark, landing, bars_op.PRICE_COLUMNS), "1 hour")
 
 
 def returns_frame(spark: SparkSession, landing: str) -> DataFrame:

@@ -111,6 +111,6 @@ def medallion_refresh(lake: Lake, raw: DataFrame, names: tuple[str, str, str] =
     lake.transform_to_silver(bronze_name, silver_name)
     lake.create_gold(silver_name, gold_name)
     silver = lake.table("silver", silver_name)
-    compact_files(silver)
+    compact_files(silver, cluster_cols=silver_cluster_columns(silver.read()))
     expire_history(silver, retention=retention, now=now)
     return lake.table("gold", gold_name).read()

@@ -14,7 +14,6 @@ from marketframe.functions.zorder import cluster_for_write, zorder_key
 from marketframe.plans.tables import LakeTable, Load, _now, remove_created
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def files_per_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -26,11 +25,6 @@ def files_per_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
                                               F.sum("_size").alias("bytes"))
 
 
-def _checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a metadata-sized frame only after checking its row count."""
-    return F.broadcast(small) if small.count() <= limit else small
-
-
 def compact_files(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES,
                   cluster_cols: list[str] | None = None, loaded_at: datetime | None = None) -> Load:
     """Rewrite the latest version into few large files as a new replacing load.
@@ -55,7 +49,7 @@ def compact_files(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES,
         key = F.pmod(F.xxhash64(*current.columns), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
     keyed = current.withColumn("_key", key)
     if parts:
-        keyed = keyed.join(_checked_broadcast(stats), on=[keyed[c].eqNullSafe(stats[c]) for c in parts],
+        keyed = keyed.join(stats, on=[keyed[c].eqNullSafe(stats[c]) for c in parts],
                            how="inner").select(keyed["*"], stats["_slots"])
     else:
         keyed = keyed.withColumn("_slots", F.lit(int(stats.first()["_slots"] or 1)))

@@ -16,7 +16,9 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
 
     For CSV and JSON, a malformed record keeps its raw text in
     ``_corrupt_record`` with null in the fields that failed; ``source_file``
-    records each row's file.
+    records each row's file. Each line is a record, so an open quote spoils its own
+    line only and a large file is read by several tasks; pass ``{"multiLine": "true"}``
+    in ``options`` for files whose quoted values hold line breaks.
     """
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
@@ -25,7 +27,7 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
                   .option("columnNameOfCorruptRecord", CORRUPT)
                   .option("timestampFormat", ISO_MICROS))
         if fmt == "csv":
-            reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+            reader = (reader.option("header", "true").option("escape", '"')
                       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     else:
         reader = reader.schema(schema)
