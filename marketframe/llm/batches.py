@@ -11,13 +11,14 @@ import pyarrow.compute as pc
 PIECE_BYTES = 2 << 20
 
 
-def text_pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose texts have about PIECE_BYTES; a longer text is a run of its own."""
+def text_pieces(batches: Iterator[pa.RecordBatch], column: int,
+                piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose texts have about piece_bytes; a longer text is a run of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(total, total[at] + PIECE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(total, total[at] + piece_bytes, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to

@@ -7,26 +7,29 @@ in each language is the sum of the matrix rows of its n-grams.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.batches import text_pieces
-from marketframe.llm.tables import written
 from marketframe.llm.words import constants
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 LONGEST = 3
 SAMPLE_DOCS = 4_000
+# N-gram arrays over this much text stay in the processor's cache, which makes numpy several times faster.
+PIECE_BYTES = 1 << 17
 
 _PLACE = constants(LONGEST, 23)
 
 
+@functools.cache
 def letter_table() -> np.ndarray:
     """Whether each code point is a letter."""
     return np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
@@ -73,7 +76,7 @@ def _count_grams(languages: list[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, seen = letter_table(), np.zeros(len(languages) << BUCKET_BITS, np.int64)
         place = {language: k for k, language in enumerate(languages)}
-        for batch in text_pieces(batches, 0):
+        for batch in text_pieces(batches, 0, PIECE_BYTES):
             grams, rows = letter_grams(batch.column(0).to_pylist(), letters)
             own = np.array([place[language] for language in batch.column(1).to_pylist()], np.int64)
             seen += np.bincount((own[rows] << BUCKET_BITS) + grams, minlength=len(seen))
@@ -85,18 +88,19 @@ def _count_grams(languages: list[str]):
 def learn_languages(spark: SparkSession, docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from the text and lang of documents whose lang is not null.
 
-    At most sample_docs documents of each language are read, chosen by a hash of their
-    id, so frequent languages get no advantage. Without a labelled document the model
-    knows no language.
+    About sample_docs documents of each language are read, or all where there are fewer,
+    chosen by a hash of their id, so frequent languages get no advantage. Without a
+    labelled document the model knows no language.
     """
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= sample_docs)
-    sample = written(spark, docs.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id")
-                     .select("text", "lang"), "labelled")
-    languages = [r.lang for r in sample.select("lang").distinct().orderBy("lang").collect()]
+    labelled = docs.where("lang is not null and text is not null")
+    # One row per language, like the matrix.
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
+    languages = list(sizes)
     counts = np.zeros(len(languages) << BUCKET_BITS)
     if languages:
+        share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_docs / n))])
+        uniform = F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(0))) / F.lit(2.0**64) + 0.5
+        sample = labelled.where(uniform <= share[F.col("lang")]).select("text", "lang")
         # At most one row per language and bucket.
         cells = sample.mapInArrow(_count_grams(languages), "cell long, n long").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
@@ -114,7 +118,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in text_pieces(batches, 1):
+        for batch in text_pieces(batches, 1, PIECE_BYTES):
             language, score = model.predict(batch.column(1).to_pylist(), letters)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(language, pa.string()), pa.array(score)],
                                              ["doc_id", "lang_pred", "score"])
