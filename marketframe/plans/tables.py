@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -133,30 +135,35 @@ def partition_match(cols: list[str], values: list[list], schema: T.StructType) -
     return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
 
 
-SMALL_WRITE_BYTES = 1 << 30
+def text_partitions(parts: list[str], schema: T.StructType) -> list[str]:
+    return [c for c in parts if isinstance(schema[c].dataType, T.StringType)]
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame's optimized plan (no job is run)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
+def escape_empty(column: str) -> Column:
+    """Text as a partition folder can hold it: Spark reads the folder of an empty text as null, so it becomes
+    ``~``, and text of tildes alone gets one more."""
+    return F.when(F.col(column).rlike("^~*$"), F.concat(F.lit("~"), column)).otherwise(F.col(column)).alias(column)
+
 
+def unescape_empty(column: str) -> Column:
+    return F.when(F.col(column).rlike("^~+$"), F.expr(f"substring(`{column}`, 2)")).otherwise(
+        F.col(column)).alias(column)
 
-def arrange_for_partitioned_write(df: DataFrame, parts: list[str]) -> DataFrame:
-    """Group rows by table partition before a partitioned write.
 
-    Large inputs use a rebalance, which adaptive execution coalesces to the
-    advisory size and splits where one partition holds many rows. Small
-    inputs, which adaptive execution would coalesce into a single writing
-    task, hash-partition over the session's shuffle width so the files of
-    different table partitions are written in parallel.
+@contextmanager
+def writing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep small partitions apart during a partitioned write.
+
+    Such a write costs time per file more than per byte, so a small table needs
+    its tasks too. Large tables have larger partitions anyway.
     """
-    if estimated_bytes(df) >= SMALL_WRITE_BYTES:
-        return df.hint("rebalance", *parts)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *parts)
+    key, size = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 class LakeTable:
@@ -215,8 +222,8 @@ class LakeTable:
         if not h:
             raise TableNotFound(self.path)
         if version is not None:
-            if version < 0 or version > h[-1].load_id:
-                raise VersionError(f"version {version} is outside 0..{h[-1].load_id}")
+            if version not in {ld.load_id for ld in h}:
+                raise VersionError(f"version {version} is none of the {len(h)} up to {h[-1].load_id}")
             return int(version)
         if timestamp is not None:
             t = _to_utc_naive(timestamp)
@@ -250,6 +257,8 @@ class LakeTable:
         else:
             df = (self.spark.read.schema(read_schema).option("basePath", self.data_path)
                   .parquet(*paths))
+            text = text_partitions(head.partition_cols, schema)
+            df = df.select(*[unescape_empty(c) if c in text else c for c in df.columns])
         for ld in chain:
             if ld.replaced_json:
                 spec = json.loads(ld.replaced_json)
@@ -260,8 +269,20 @@ class LakeTable:
 
     # ----- writing -----------------------------------------------------------------
     def _next_id(self) -> int:
+        """The id after the last load, past folders that stopped writes of other processes left.
+
+        Such a folder stays as it is, without a record, and is never read; one that this
+        process left is removed and its id used again.
+        """
         h = self.history()
-        return h[-1].load_id + 1 if h else 0
+        load_id = h[-1].load_id + 1 if h else 0
+        while _hadoop_exists(self.spark, self.load_path(load_id)) and not remove_created(
+                self.spark, self.load_path(load_id)):
+            load_id += 1
+        return load_id
+
+    def load_path(self, load_id: int) -> str:
+        return f"{self.data_path}/load_id={load_id}"
 
     def write(self, df: DataFrame, mode: str = "replace", partition_cols: list[str] | None = None,
               operation: str | None = None, loaded_at: datetime | None = None,
@@ -299,9 +320,12 @@ class LakeTable:
         missing = [c for c in parts if c not in df.columns]
         if missing:
             raise ValueError(f"partition columns {missing} are not in the frame")
-        target = f"{self.data_path}/load_id={load_id}"
+        target = self.load_path(load_id)
+        text = text_partitions(parts, df.schema)
+        if text:
+            df = df.select(*[escape_empty(c) if c in text else F.col(f"`{c}`") for c in df.columns])
         if optimize_write and parts:
-            df = arrange_for_partitioned_write(df, parts)
+            df = df.hint("rebalance", *parts)
         obs = Observation(f"load_{load_id}_{abs(hash(self.path))}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if parts:
@@ -310,12 +334,9 @@ class LakeTable:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         for k, v in (writer_options or {}).items():
             writer = writer.option(k, v)
-        if _hadoop_exists(self.spark, target):
-            # an unfinished earlier attempt of this load: replace it only if this process made it
-            if not remove_created(self.spark, target):
-                raise RuntimeError(f"{target} holds an unfinished load written by another run")
         _CREATED.add(target)
-        writer.parquet(target)
+        with writing_tasks(df.sparkSession):
+            writer.parquet(target)
         rows = int(obs.get["rows"])
         load = Load(load_id, base, _to_utc_naive(loaded_at) if loaded_at else _now(),
                     operation or mode, rows, df.schema.json(), parts,
@@ -335,6 +356,8 @@ class LakeTable:
         if clash:
             raise ValueError(f"loads {sorted(clash)} already exist")
         counts = {r["load_id"]: r["count"] for r in df.groupBy("load_id").count().collect()}
+        text = text_partitions(parts, df.schema)
+        df = df.select(*[escape_empty(c) if c in text else F.col(f"`{c}`") for c in df.columns])
         # new load ids only, so appending to the data folder never touches existing files
         df.write.mode("append").partitionBy("load_id", *parts).parquet(self.data_path)
         schema_json = df.drop("load_id").schema.json()

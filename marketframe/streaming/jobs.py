@@ -2,8 +2,9 @@
 
 Bronze keeps every row; stateful queries bound their state with watermarks
 and may leave very late rows to a batch rerun over bronze. Sinks written with
-``foreachBatch`` record the batch id with each load, so a batch delivered
-again after a failure adds nothing.
+``foreachBatch`` record the stream's id and the batch id with each load, so a
+batch delivered again after a failure adds nothing, and several streams can
+write to one table.
 """
 
 from __future__ import annotations
@@ -23,23 +24,31 @@ from marketframe.plans.tables import LakeTable
 from marketframe.sources.messages import DECODED_COLUMNS, MESSAGE_KEY, decode_messages
 
 
+def stream_id(batch: DataFrame) -> str | None:
+    """The id of the stream a micro-batch belongs to, which its checkpoint keeps over restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def recorded(table: LakeTable, batch: DataFrame, batch_id: int) -> bool:
+    """Whether the table has a load of this batch of this stream."""
+    stream = stream_id(batch)
+    return any(ld.batch_id == batch_id and ld.source == stream for ld in table.history())
+
+
 class BatchSink:
-    """Append each micro-batch to a table as one load, skipping batch ids already recorded."""
+    """Append each micro-batch to a table as one load, skipping batches already recorded."""
 
     def __init__(self, table: LakeTable, transform=None, partition_cols: list[str] | None = None):
         self.table = table
         self.transform = transform
         self.partition_cols = partition_cols
 
-    def seen(self, batch_id: int) -> bool:
-        return any(ld.batch_id == batch_id for ld in self.table.history())
-
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        if self.seen(batch_id):
+        if recorded(self.table, df, batch_id):
             return
         out = self.transform(df) if self.transform else df
         self.table.write(out, mode="append", partition_cols=self.partition_cols, batch_id=batch_id,
-                         operation="stream_append")
+                         source=stream_id(df), operation="stream_append")
 
 
 def bronze_stream_sink(table: LakeTable) -> BatchSink:
@@ -59,7 +68,7 @@ class TickLandingSink:
         self.quarantine = quarantine
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        if any(ld.batch_id == batch_id for ld in self.ticks.history()):
+        if recorded(self.ticks, df, batch_id):
             return
         fresh = df.dropDuplicates(MESSAGE_KEY)
         for t in (self.ticks, self.quarantine):
@@ -69,8 +78,9 @@ class TickLandingSink:
         decoded = decode_messages(fresh).persist()
         good = decoded.where("valid").select(*[c for c in DECODED_COLUMNS if c != "valid"])
         bad = decoded.where(~F.col("valid")).select(*MESSAGE_KEY, "broker_ts", F.col("value").alias("raw_value"))
-        self.quarantine.write(bad, mode="append", batch_id=batch_id, operation="stream_append")
-        self.ticks.write(good, mode="append", batch_id=batch_id, operation="stream_append")
+        self.quarantine.write(bad, mode="append", batch_id=batch_id, source=stream_id(df),
+                              operation="stream_append")
+        self.ticks.write(good, mode="append", batch_id=batch_id, source=stream_id(df), operation="stream_append")
         decoded.unpersist()
 
 
@@ -184,10 +194,12 @@ class UpsertSink:
         self.key = key
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        if any(ld.batch_id == batch_id for ld in self.table.history()):
+        if recorded(self.table, df, batch_id):
             return
-        self.table.write(df.withColumn("_batch", F.lit(batch_id).cast("long")), mode="append",
-                         batch_id=batch_id, operation="stream_upsert")
+        # Batch ids start again with each stream; the number of loads does not.
+        order = len(self.table.history())
+        self.table.write(df.withColumn("_batch", F.lit(order).cast("long")), mode="append",
+                         batch_id=batch_id, source=stream_id(df), operation="stream_upsert")
 
     def current(self) -> DataFrame:
         rows = self.table.read()

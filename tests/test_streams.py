@@ -49,6 +49,23 @@ def test_sink_skips_a_batch_seen_before(spark, work):
     assert table.read().count() == 10 and len(table.history()) == 2
 
 
+def test_two_streams_into_one_table_keep_all_rows(spark, work):
+    table_path = f"{work}/t"
+
+    def run(name):
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{work}/{name}")
+        (stream.writeStream.foreachBatch(S.BatchSink(LakeTable(spark, table_path)))
+         .option("checkpointLocation", f"{work}/{name}-checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+    made_up_ticks(spark, 3).write.parquet(f"{work}/first")
+    made_up_ticks(spark, 5).write.parquet(f"{work}/second")
+    for name in ("first", "second", "first"):
+        run(name)
+    table = LakeTable(spark, table_path)
+    assert table.read().count() == 8
+    assert len({ld.source for ld in table.history()}) == 2 and None not in {ld.source for ld in table.history()}
+
+
 def test_cube_and_cross_tab(spark):
     df = spark.createDataFrame([("2024-01", "TECH", "US", 1.0), ("2024-01", "TECH", "GB", 2.0),
                                 ("2024-02", "ENERGY", "US", 4.0)], "month string, sector string, country string, v double")

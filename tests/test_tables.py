@@ -173,3 +173,25 @@ def test_failed_write_is_retried_cleanly(spark, work):
     assert len(t.history()) == 1 and t.read().count() == 3
     t.write(rows(spark, 2, "GB", 10), mode="append")
     assert t.history()[-1].load_id == 1 and t.read().count() == 5
+
+
+def test_empty_text_in_partition_columns_survives_and_prunes(spark, work):
+    t = LakeTable(spark, f"{work}/t")
+    regions = ["", None, "~", "~~", "US", "a b"]
+    t.write(spark.createDataFrame(list(enumerate(regions)), "id int, region string"), partition_cols=["region"])
+    assert {r.id: r.region for r in t.read().collect()} == dict(enumerate(regions))
+    us = t.read().where("region = 'US'")
+    assert [r.id for r in us.collect()] == [4]
+    plan = us._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_write_passes_over_an_unfinished_load_of_another_process(spark, work):
+    t = LakeTable(spark, f"{work}/t")
+    t.write(rows(spark, 3))
+    left = f"{t.data_path}/load_id=1"
+    rows(spark, 2).write.parquet(left)
+    t.write(rows(spark, 2, "GB", 10), mode="append")
+    assert LakeTable(spark, t.path).read().count() == 5 and os.path.exists(left)
+    with pytest.raises(VersionError):
+        t.read(version=1)
