@@ -89,10 +89,10 @@ def learn_languages(spark: SparkSession, docs: DataFrame, sample_docs: int = SAM
     """Learn from the text and lang of documents whose lang is not null.
 
     About sample_docs documents of each language are read, or all where there are fewer,
-    chosen by a hash of their id, so frequent languages get no advantage. Without a
-    labelled document the model knows no language.
+    chosen by a hash of their id, so frequent languages get no advantage. A language whose
+    texts are all null or without letters is not learned.
     """
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = docs.where("lang is not null")
     # One row per language, like the matrix.
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
     languages = list(sizes)
@@ -105,7 +105,9 @@ def learn_languages(spark: SparkSession, docs: DataFrame, sample_docs: int = SAM
         cells = sample.mapInArrow(_count_grams(languages), "cell long, n long").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
         counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    counts = counts.reshape(len(languages), 1 << BUCKET_BITS) + 0.5
+    counts = counts.reshape(len(languages), 1 << BUCKET_BITS)
+    learned = counts.any(axis=1)
+    languages, counts = [name for name, ok in zip(languages, learned) if ok], counts[learned] + 0.5
     return LanguageModel(languages, np.ascontiguousarray(np.log(counts / counts.sum(axis=1, keepdims=True)).T))
 
 

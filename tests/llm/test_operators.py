@@ -119,7 +119,8 @@ def test_languages_of_unseen_texts(spark):
     sounds = {"aa": "ka to mi ra su ", "bb": "schr unt gelb ich ", "cc": "привет мир дом "}
     rows = [(k, " ".join(random.Random(k).choices(sounds[lang].split(), k=20)), lang)
             for k, lang in enumerate(list(sounds) * 20)]
-    model = language.learn_languages(spark, spark.createDataFrame([*rows, (900, "x", None)], "doc_id long, text string, lang string"))
+    model = language.learn_languages(spark, spark.createDataFrame([*rows, (900, "x", None), (901, None, "dd")], "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb", "cc"]
     tried = ["mi ka ra to", "ICH schr unt", "дом мир", None, "", "12 !?"]
     got = {r.doc_id: r for r in language.predict_languages(docs_of(spark, tried), model).collect()}
     assert [got[k].lang_pred for k in range(6)] == ["aa", "bb", "cc", "und", "und", "und"]
