@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketframe.llm import (chat, decontamination, language, licenses, mixing, near_duplicates, quality,
+from marketframe.llm import (chat, decontamination, language, license_texts, licenses, mixing, near_duplicates, quality,
                              token_files, toxicity, warc_archive)
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -192,3 +192,34 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert got["a/x.txt"] == ("MIT", "directory") and got["a/b/c/y.txt"] == ("Apache-2.0", "directory")
     assert got["a/b/z.txt"] == ("CC-BY-NC-4.0", "text") and got["a/LICENSE"] == ("MIT", "text")
     assert got["q/w.txt"] == got["top.txt"] == got[None] == (None, None)
+
+
+def test_licenses_of_headers_and_licence_files(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your "
+           "option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\n# but WITHOUT "
+           "ANY WARRANTY.")
+    title = "GNU {}GENERAL PUBLIC LICENSE\n   Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n\n" + prose(7, 900)
+    texts = {name: text for name, text in license_texts.HEADERS}
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+              "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+              "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+              "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.")
+    expected = {
+        "GPL-3.0-or-later": "# " + gnu.format("", 3), "GPL-2.0-or-later": "# " + gnu.format("", 2),
+        "LGPL-3.0-or-later": "# " + gnu.format("Lesser ", 3), "AGPL-3.0-or-later": "# " + gnu.format("Affero ", 3),
+        "GPL-3.0-only": title.format("", "3, 29 June 2007") + "\n\n" + gnu.format("", 3),
+        "LGPL-3.0-only": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Apache-2.0": apache, "MIT": "MIT License Copyright (c) 2020 A. Person " + texts["MIT"],
+        "ISC": "ISC License\n\nCopyright 2020 A. Person\n\n" + texts["ISC"].replace(". THE", ".\n\nTHE"),
+        "BSD-2-Clause": re.sub(r" (?=\d\. |THIS)", "\n\n", texts["BSD-2-Clause"]),
+        "BSD-3-Clause": re.sub(r" (?=\d\. |THIS)", "\n\n", texts["BSD-3-Clause"]),
+    }
+    common = "this is the program that you can use or copy and it will be of use to any person in the end with all its files "
+    rows = [*((f"{name}/LICENSE", text) for name, text in expected.items()), *((f"{name}/code.py", "x = 1") for name in expected),
+            ("gnu/a.txt", "See the GNU General Public License for more details."),
+            *((f"other/{k}", common + prose(k, 60)) for k in range(300))]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: got[f"{name}/LICENSE"] for name in expected} == {name: name for name in expected}
+    assert {name: got[f"{name}/code.py"] for name in expected} == {name: name for name in expected}
+    assert got["gnu/a.txt"] is None and not any(got[f"other/{k}"] for k in range(300))
