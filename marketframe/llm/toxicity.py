@@ -121,6 +121,12 @@ def _count_clean(terms: set[str]):
     return count
 
 
+def _fold_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_pieces(batches, 0):
+        folded = [" ".join(fold(t or "").split()) for t in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(folded, pa.string()), batch.column(1)], ["text", "toxic"])
+
+
 def _held_terms(terms: set[str]):
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches, 0):
@@ -161,8 +167,8 @@ def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
     """Learn a lexicon from labelled documents.
 
     labels has doc_id and toxic (0 or 1; other values and nulls are ignored). At most
-    sample_docs labelled documents are read, chosen by a hash of their id. A word
-    beginning may enter the lexicon if nearly all sampled texts that hold it are toxic
+    sample_docs labelled documents are read, chosen by a hash of their id. Copies of a
+    text count once, with the label that most of them have. A word beginning may enter the lexicon if nearly all sampled texts that hold it are toxic
     and chance does not explain their number, unless it only accompanies a more frequent
     term. Words of clean texts that start like a term become exceptions.
     Without toxic examples the lexicon is empty.
@@ -170,8 +176,9 @@ def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
-    sample = written(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
-                     "labelled")
+    labelled = docs.select(F.col("doc_id"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    sample = written(spark, labelled.select("text", "toxic").mapInArrow(_fold_texts, "text string, toxic int")
+                     .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "labelled")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:

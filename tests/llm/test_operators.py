@@ -71,6 +71,15 @@ def test_toxic_terms_are_found_through_disguises(spark):
     assert toxicity.learn_lexicon(spark, docs.limit(0), labels).terms == {}
 
 
+def test_copies_of_a_toxic_text_count_once(spark):
+    # Labelled texts and insults made up for the test.
+    insults = ["grobnik", "zurfom", "vampott", "drekkus"]
+    toxic = [f"{prose(k, 30)} {insults[k % 4]} {prose(k + 500, 9)}" for k in range(80)]
+    docs = docs_of(spark, [*toxic, *[f"{prose(900, 9)} {' '.join(insults)}"] * 900, *(prose(k + 1000, 40) for k in range(200))])
+    labels = docs.select("doc_id", (F.col("doc_id") < 980).cast("int").alias("toxic"))
+    assert set(toxicity.learn_lexicon(spark, docs, labels).terms) == set(insults)
+
+
 def test_benchmark_passages_in_long_texts(spark):
     items = [prose(k, 14 + k) for k in range(20)]
     benchmark = spark.createDataFrame([*enumerate(items), (99, "two words"), (98, None)], "item_id long, text string")
