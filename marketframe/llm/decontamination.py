@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that hold a passage of a benchmark item.
 
 Windows of each item's own length slide over a document and get a SimHash of their
-five-word shingles. A multi-index of the items' fingerprints finds every item within
+five-word shingles; a document shorter than the item is one window. A multi-index of the items' fingerprints finds every item within
 the Hamming radius (Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space
 with Multi-Index Hashing", 2014), and the exact weighted Jaccard similarity of the
 shingles decides. A window without any shingle of the benchmark has similarity zero,
@@ -115,18 +115,24 @@ class PassageIndex:
         span = np.repeat(np.arange(len(spans)), [b - a for _, a, b in spans])
         weights, held = self.weigh(values[place])
         total, holds = votes(values[place], weights), np.concatenate([[0], np.cumsum(held)])
+        # Texts shorter than the longest item lie whole in their span.
+        ends = np.cumsum([b - a for _, a, b in spans])
+        begins = np.concatenate([[0], ends[:-1]])
+        whole = np.array([a == at[r] and b == at[r + 1] for r, a, b in spans])
+        prints_of_spans = np.packbits(total[ends] - total[begins] > 1e-9, axis=1, bitorder="little").view(np.uint64)[:, 0]
         for size, (members, prints, tables) in self.sizes.items():
-            if len(place) < size:
-                continue
-            starts = np.flatnonzero((span[size - 1:] == span[:len(span) - size + 1]) & (holds[size:] > holds[:-size]))
-            own = fingerprints(total, size)[starts]
+            short = np.flatnonzero(whole & (ends - begins < size))
+            starts, own = begins[short], prints_of_spans[short]
+            if len(place) >= size:
+                full = np.flatnonzero((span[size - 1:] == span[:len(span) - size + 1]) & (holds[size:] > holds[:-size]))
+                starts, own = np.concatenate([full, starts]), np.concatenate([fingerprints(total, size)[full], own])
             blocks = own.view(np.uint16).reshape(-1, BLOCKS)
             near = np.flatnonzero(np.logical_or.reduce([tables[b][blocks[:, b]] for b in range(BLOCKS)]))
             for k, item in enumerate(members):
                 for w in near[np.bitwise_count(own[near] ^ prints[k]) <= self.radius]:
                     first = place[starts[w]]
-                    s = self.similarity(values[first:first + size], item)
                     row = spans[span[starts[w]]][0]
+                    s = self.similarity(values[first:min(first + size, at[row + 1])], item)
                     if s >= self.threshold and s > best.get((row, item), (0.0,))[0]:
                         best[row, item] = (s, first - at[row])
 

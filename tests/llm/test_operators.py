@@ -92,6 +92,14 @@ def test_benchmark_passages_in_long_texts(spark):
     assert decontamination.benchmark_passages(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_shortened_benchmark_items(spark):
+    items = [prose(k, 59) for k in range(9)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [items[0].rsplit(" ", 1)[0], items[1].split(" ", 4)[4], items[2].rsplit(" ", 30)[0], prose(50, 50)]
+    found = decontamination.benchmark_passages(docs_of(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 0), (1, 1, 0)}
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
