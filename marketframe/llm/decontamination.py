@@ -102,10 +102,11 @@ class PassageIndex:
         low, high = np.maximum(hits - reach + 1, at[row]), np.minimum(hits + reach, at[row + 1])
         fresh = np.flatnonzero(np.concatenate([[True], (low[1:] > high[:-1]) | (row[1:] != row[:-1])]))
         spans = list(zip(row[fresh], low[fresh], np.maximum.reduceat(high, fresh)))
-        cut = [(r, a, min(a + PIECE, b)) for r, lo, b in spans for a in range(lo, max(lo + 1, b - reach + 1), PIECE - reach)]
+        piece = max(PIECE, 2 * reach)
+        cut = [(r, a, min(a + piece, b)) for r, lo, b in spans for a in range(lo, max(lo + 1, b - reach + 1), piece - reach)]
         best: dict[tuple[int, int], tuple[float, int]] = {}
         while cut:
-            count = max(1, int(np.searchsorted(np.cumsum([b - a for _, a, b in cut]), PIECE, "right")))
+            count = max(1, int(np.searchsorted(np.cumsum([b - a for _, a, b in cut]), piece, "right")))
             self._search(cut[:count], values, at, best)
             cut = cut[count:]
         return [(r, k, int(w), s) for (r, k), (s, w) in sorted(best.items())]

@@ -100,6 +100,15 @@ def test_shortened_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 0), (1, 1, 0)}
 
 
+def test_very_long_benchmark_items(spark):
+    for n in (20_004, 26_000):
+        items = [prose(1, n), prose(2, 30)]
+        benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+        texts = [f"{prose(3, 45_000)} {items[1]} {prose(4, 50)}", f"{prose(5, 70)} {items[0]}", prose(6, 90)]
+        found = decontamination.benchmark_passages(docs_of(spark, texts), benchmark).collect()
+        assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 1, 45_000), (1, 0, 70)}
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
