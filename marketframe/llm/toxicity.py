@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits
 standing for letters become the plain letters, everything else becomes a space. The
-lexicon holds word beginnings, so inflected forms match. Exception phrases cancel the
-terms inside them. Evidence is normalised by length: the evidence that a clean text of
+lexicon holds word beginnings, so inflected forms match, and words of up to three letters
+as whole words. Exception phrases cancel the terms inside them. Evidence is normalised by length: the evidence that a clean text of
 the same length shows by chance is subtracted.
 """
 
@@ -57,6 +57,7 @@ def fold(text: str) -> str:
 class Lexicon:
     """terms: word beginnings with their log-likelihood ratios; exceptions: phrases of whole words.
 
+    A term that ends in a space matches whole words only.
     chance is the evidence per word that clean texts show, prior the log-odds of a toxic text.
     """
 
@@ -89,7 +90,8 @@ class Lexicon:
 
 
 def _beginnings(words: set[str]) -> set[str]:
-    return {word[:n] for word in words for n in STEM if n <= len(word)}
+    """The beginnings of longer words, and short words as a whole, with a space behind them."""
+    return {word[:n] for word in words for n in STEM if n <= len(word)} | {f"{w} " for w in words if len(w) < STEM.start}
 
 
 def _counted(terms: Counter) -> Iterator[pa.RecordBatch]:
@@ -150,16 +152,22 @@ def _independent(held: list[set[str]]) -> list[str]:
     """Terms that do not just accompany a more frequent one.
 
     Longer and shorter forms of a term stand in the same texts, and so do the other words
-    of a toxic text that has many copies; only the most frequent of such terms is kept.
+    of a toxic text that has many near copies; only the most frequent of such terms is kept.
+    Short whole words are often plain words of address, so they also have to stand in
+    texts that hold none of the longer terms.
     """
     places: dict[str, set[int]] = {}
     for k, terms in enumerate(held):
         for term in terms:
             places.setdefault(term, set()).add(k)
     chosen: list[str] = []
-    for term in sorted(places, key=lambda t: (-len(places[t]), -len(t), t)):
-        if all(len(places[term] & places[c]) < COMPANY * len(places[term]) for c in chosen):
+    explained: set[int] = set()
+    for term in sorted(places, key=lambda t: (t.endswith(" "), -len(places[t]), -len(t), t)):
+        others = [*(places[c] for c in chosen), *([explained] if term.endswith(" ") else [])]
+        if all(len(places[term] & other) < COMPANY * len(places[term]) for other in others):
             chosen.append(term)
+            if not term.endswith(" "):
+                explained |= places[term]
     return chosen
 
 

@@ -80,6 +80,16 @@ def test_copies_of_a_toxic_text_count_once(spark):
     assert set(toxicity.learn_lexicon(spark, docs, labels).terms) == set(insults)
 
 
+def test_short_toxic_words_are_whole_words(spark):
+    # Labelled texts and insults made up for the test.
+    toxic = [f"{prose(k, 30)} you {('zøg', 'grobnik')[k % 2]} {prose(k + 500, 9)}" for k in range(80)]
+    docs = docs_of(spark, [*toxic, *(f"you {prose(k + 1000, 40)}" for k in range(200))])
+    lexicon = toxicity.learn_lexicon(spark, docs, docs.select("doc_id", (F.col("doc_id") < 80).cast("int").alias("toxic")))
+    assert set(lexicon.terms) == {"zøg ", "grobnik"}
+    score = lexicon.scorer()
+    assert score("a ZØG!") >= 0.7 > score("a zøgling, you")
+
+
 def test_benchmark_passages_in_long_texts(spark):
     items = [prose(k, 14 + k) for k in range(20)]
     benchmark = spark.createDataFrame([*enumerate(items), (99, "two words"), (98, None)], "item_id long, text string")
