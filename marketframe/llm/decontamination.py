@@ -22,7 +22,7 @@ from marketframe.llm.batches import text_pieces
 from marketframe.llm.words import SHINGLE_WORDS, WordHasher, shingles
 
 THRESHOLD = 0.8
-RADIUS = 15
+RADIUS = 19
 BLOCKS = 4
 ITEMS_AT_ONCE = 20_000
 PIECE = 20_000

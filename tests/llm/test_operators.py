@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marketframe.llm import (chat, decontamination, language, license_texts, licenses, mixing, near_duplicates, quality,
@@ -110,6 +111,13 @@ def test_shortened_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 0), (1, 1, 0)}
 
 
+def test_passages_edited_up_to_the_threshold_are_found():
+    items = [(k, prose(k, 49 + k % 3)) for k in range(400)]
+    edited = [" ".join([*text.split()[:20], "changed", *text.split()[21:]]) for _, text in items]
+    index = decontamination.PassageIndex(items, decontamination.THRESHOLD, decontamination.RADIUS)
+    assert len({row for row, *_ in index.find(pa.array(edited))}) >= 0.995 * len(items)
+
+
 def test_very_long_benchmark_items(spark):
     for n in (20_004, 26_000):
         items = [prose(1, n), prose(2, 30)]
