@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import (
-    chat, decontamination, language, mixing, near_duplicates, quality, token_files, toxicity, warc_archive,
+    chat, decontamination, exact_search, language, mixing, near_duplicates, quality, source_divergence, spelling,
+    token_files, toxicity, warc_archive,
 )
 from marketframe.sources.landed import read_landed
 
@@ -73,3 +74,19 @@ def archived_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All pages written to WARC archives, and the records read back from them."""
     folder, packages = warc_archive.write_archives(spark, read_landed(spark, landing_dir, "pages"))
     return warc_archive.read_archives(folder, packages).drop("payload")
+
+
+def source_differences(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far the word use of each source is from the other sources of its language, and its most typical terms."""
+    return source_divergence.source_divergence(spark, read_landed(spark, landing_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = exact_search.whole_vectors(read_landed(spark, landing_dir, "embeddings"), "embedding", 64)
+    return exact_search.top_products(spark, vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def word_variants(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spelling variants of all words, with a known share of planted errors."""
+    return spelling.spelling_variants(spark, read_landed(spark, landing_dir, "documents"), spelling.TYPO_ONE_IN)

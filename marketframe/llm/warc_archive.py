@@ -18,12 +18,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.batches import text_pieces
-from marketframe.llm.tables import written
+from marketframe.llm.tables import open_store, written
 from marketframe.session import new_work_dir
 
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/index.jsonl"
@@ -32,14 +31,6 @@ LEAST_REVISIT_BYTES = 0
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's address, and the folder's path in it."""
-    if "://" not in uri:
-        uri = uri.replace("file:", "", 1) if uri.startswith("file:") else uri
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
-
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
