@@ -151,8 +151,7 @@ def gold_partition_backfill(spark: SparkSession, landing: str) -> DataFrame:
     lake.write_bronze(raw.where(F.col("ingested_at") < cutoff), BRONZE)
     lake.write_gold(daily_summary(refine_to_silver(lake.table("bronze", BRONZE).read())), GOLD)
     load = lake.write_bronze(raw.where(F.col("ingested_at") >= cutoff), BRONZE, mode="append")
-    bronze = lake.table("bronze", BRONZE)
-    late = bronze.read(with_load_id=True).where(F.col("load_id") == load.load_id)
+    late = lake.table("bronze", BRONZE).read_load(load)
     dates = [r["date"] for r in late.select("date").distinct().collect()]
     return backfill_gold_dates(lake, dates)
 
@@ -161,13 +160,13 @@ def backfill_gold_dates(lake: Lake, dates: list) -> DataFrame:
     """Overwrite the gold partitions of the given dates (null allowed) from all of bronze."""
     from marketframe.plans.tables import partition_match
     bronze = lake.table("bronze", BRONZE).read()
-    touched = partition_match(["date"], [[d] for d in dates], bronze.schema)
+    touched = partition_match(["date"], [[d] for d in dates])
     fresh = daily_summary(refine_to_silver(bronze.where(touched)))
     gold = lake.table("gold", GOLD)
     gold.write(fresh, mode="overwrite_partitions", operation="backfill",
                replaced={"columns": ["date"], "values": [[d.isoformat() if d else None] for d in dates]})
     out = gold.read()
-    return out.where(partition_match(["date"], [[d] for d in dates], out.schema))
+    return out.where(partition_match(["date"], [[d] for d in dates]))
 
 
 def multi_type_table(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,52 +1,40 @@
 """Versioned Parquet tables.
 
-A table is two ordinary Parquet datasets under its root:
+A table is two folders under its root:
 
-* ``data/load_id=N/<partition directories>`` holds the rows each write added;
-* ``_loads/load_id=N`` holds one record per finished write.
+* ``data/write=<token>/<partition directories>`` holds the rows each write added;
+* ``_loads/<number>.json`` holds one record per finished write.
 
 A replacing load starts a new chain; an append continues the previous chain; a
 partition overwrite continues it but hides the rows of earlier loads in the
-partitions it names. Version ``v`` is the chain ending at load ``v``. The
-record is written after the data, so an unfinished write is never read. Only
-load records ever reach the driver; rows stay on executors.
+partitions it names. Version ``v`` is the chain ending at load ``v``.
+
+Rows are written first, under a name of their own. The record is then moved to
+the next free number, which the file system grants to one writer only, so any number of
+writers can append at the same time and readers see whole loads. Only load records
+ever reach the driver; rows stay on executors.
 """
 
 from __future__ import annotations
 
 import json
 import shutil
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+import threading
+import uuid
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
-from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOADS_SCHEMA = T.StructType([
-    T.StructField("load_id", T.LongType()),
-    T.StructField("base_load_id", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("partition_cols", T.ArrayType(T.StringType())),
-    T.StructField("replaced_json", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-EXPIRED_SCHEMA = T.StructType([
-    T.StructField("load_id", T.LongType()),
-    T.StructField("expired_at", T.TimestampType()),
-])
-
 # Paths this process created; upkeep deletes nothing else.
 _CREATED: set[str] = set()
 
+# Local file systems have no move that fails if the target exists, so writers of one process take turns.
+_COMMIT = threading.Lock()
+
 
 class VersionError(ValueError):
     """A version or instant that the table's history cannot serve."""
@@ -56,6 +44,10 @@ class TableNotFound(FileNotFoundError):
     """The table has no finished load."""
 
 
+class WriteConflict(RuntimeError):
+    """The table changed since the rows of a rewriting load were read."""
+
+
 @dataclass
 class Load:
     load_id: int
@@ -68,15 +60,21 @@ class Load:
     replaced_json: str | None = None
     source: str | None = None
     batch_id: int | None = None
+    folder: str = ""
     expired: bool = field(default=False)
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
-    def as_row(self) -> tuple:
-        return (self.load_id, self.base_load_id, self.loaded_at, self.operation, self.row_count,
-                self.schema_json, self.partition_cols, self.replaced_json, self.source, self.batch_id)
+    def as_json(self) -> str:
+        kept = {k: v for k, v in asdict(self).items() if k not in ("load_id", "expired")}
+        return json.dumps(kept | {"loaded_at": self.loaded_at.isoformat()})
+
+    @staticmethod
+    def from_json(load_id: int, text: str) -> Load:
+        kept = json.loads(text)
+        return Load(load_id, **kept | {"loaded_at": datetime.fromisoformat(kept["loaded_at"])})
 
 
 def _now() -> datetime:
@@ -99,18 +97,42 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+class Store:
+    """The few file operations that load records need, on any file system Spark can write to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.jvm = spark.sparkContext._jvm
+        self.gateway = spark.sparkContext._gateway
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.files = self.path(root).getFileSystem(conf)
+        self.context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.files.getUri(), conf)
 
+    def path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(name)
 
-def _hadoop_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    def names(self, folder: str) -> list[str]:
+        if not self.files.exists(self.path(folder)):
+            return []
+        return sorted(s.getPath().getName() for s in self.files.listStatus(self.path(folder)))
+
+    def put(self, name: str, text: str) -> None:
+        out = self.files.create(self.path(name), True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def move_if_free(self, name: str, target: str) -> bool:
+        """Give a file its final name unless another file has it."""
+        options = getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename")
+        try:
+            self.context.rename(self.path(name), self.path(target), self.gateway.new_array(options, 0))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
+        return True
+
+    def delete(self, name: str) -> None:
+        self.files.delete(self.path(name), True)
 
 
 def remove_created(spark: SparkSession, path: str) -> bool:
@@ -120,19 +142,21 @@ def remove_created(spark: SparkSession, path: str) -> bool:
     if _is_local(path):
         shutil.rmtree(_local(path), ignore_errors=True)
     else:
-        _hadoop_delete(spark, path)
+        Store(spark, path).delete(path)
     _CREATED.discard(path)
     return True
 
 
-def partition_match(cols: list[str], values: list[list], schema: T.StructType) -> Column:
-    """True for rows whose partition columns equal one of the value tuples (null-safe)."""
-    types = {f.name: f.dataType for f in schema.fields}
-    terms = []
-    for tup in values:
-        parts = [F.col(c).eqNullSafe(F.lit(v).cast(types[c])) for c, v in zip(cols, tup)]
-        terms.append(reduce(lambda a, b: a & b, parts))
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+def partition_match(cols: list[str], values: list[list]) -> Column:
+    """True for rows whose partition columns equal one of the value lists, null equal to null.
+
+    The columns are compared as one text with a set, so many partitions cost no more than a few,
+    and the filter still prunes folders.
+    """
+    def text(value) -> str:
+        return "null" if value is None else f"={str(value).lower() if isinstance(value, bool) else value}"
+    parts = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for c in cols]
+    return F.concat_ws("\x00", *parts).isin(["\x00".join(map(text, own)) for own in values])
 
 
 def text_partitions(parts: list[str], schema: T.StructType) -> list[str]:
@@ -150,20 +174,14 @@ def unescape_empty(column: str) -> Column:
         F.col(column)).alias(column)
 
 
-@contextmanager
-def writing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let adaptive execution keep small partitions apart during a partitioned write.
+def keep_small_tasks(spark: SparkSession) -> None:
+    """Let adaptive execution keep small partitions apart, as a partitioned write costs time per file more than per byte.
 
-    Such a write costs time per file more than per byte, so a small table needs
-    its tasks too. Large tables have larger partitions anyway.
+    The setting stays for the session; changing it back after each write would disturb other writes.
     """
     key, size = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
-    before = spark.conf.get(key)
-    spark.conf.set(key, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    if spark.conf.get(key) != size:
+        spark.conf.set(key, size)
 
 
 class LakeTable:
@@ -175,34 +193,28 @@ class LakeTable:
         self.data_path = f"{self.path}/data"
         self.loads_path = f"{self.path}/_loads"
         self.expired_path = f"{self.path}/_expired"
-        self._loads: list[Load] | None = None
+        self.store = Store(spark, self.path)
+        self._loads: dict[int, Load] = {}
 
     # ----- history -----------------------------------------------------------------
     def exists(self) -> bool:
-        return _hadoop_exists(self.spark, self.loads_path)
+        return bool(self.history())
 
     def history(self) -> list[Load]:
-        """All finished loads in id order, with expiry marks (metadata only)."""
-        if self._loads is None:
-            if not self.exists():
-                self._loads = []
-            else:
-                rows = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path).collect()
-                expired = set()
-                if _hadoop_exists(self.spark, self.expired_path):
-                    expired = {r.load_id for r in
-                               self.spark.read.schema(EXPIRED_SCHEMA).parquet(self.expired_path).collect()}
-                loads = [Load(r.load_id, r.base_load_id, r.loaded_at, r.operation, r.row_count,
-                              r.schema_json, list(r.partition_cols or []), r.replaced_json, r.source,
-                              r.batch_id, r.load_id in expired) for r in rows]
-                self._loads = sorted(loads, key=lambda ld: ld.load_id)
-        return self._loads
-
-    def loads_frame(self) -> DataFrame:
-        """The load records as a DataFrame, with an ``expired`` flag."""
-        rows = [ld.as_row() + (ld.expired,) for ld in self.history()]
-        schema = T.StructType(LOADS_SCHEMA.fields + [T.StructField("expired", T.BooleanType())])
-        return self.spark.createDataFrame(rows, schema)
+        """All finished loads in order, with expiry marks; only records not seen before are read."""
+        numbers = [int(n[:-5]) for n in self.store.names(self.loads_path) if n.endswith(".json") and n[0] != "."]
+        fresh = [n for n in numbers if n not in self._loads]
+        if fresh:
+            read = self.spark.read.option("wholetext", True).text([self.record_path(n) for n in fresh]).select(
+                F.element_at(F.split(F.input_file_name(), "/"), -1), "value")
+            self._loads |= {int(name[:-5]): Load.from_json(int(name[:-5]), text) for name, text in read.collect()}
+        for name in self.store.names(self.expired_path):
+            if name.isdigit():
+                self._loads[int(name)].expired = True
+        return [self._loads[n] for n in sorted(numbers)]
+
+    def record_path(self, load_id: int) -> str:
+        return f"{self.loads_path}/{load_id:09d}.json"
 
     def row_count(self, version: int | None = None) -> int:
         """Rows of a version from load metadata (exact unless partitions were overwritten)."""
@@ -235,60 +247,49 @@ class LakeTable:
 
     def chain(self, version: int) -> list[Load]:
         """Loads that version ``version`` reads, oldest first."""
-        by_id = {ld.load_id: ld for ld in self.history()}
-        head = by_id[version]
-        return [ld for ld in self.history() if head.base_load_id <= ld.load_id <= version]
+        loads = self.history()
+        base = next(ld.base_load_id for ld in loads if ld.load_id == version)
+        return [ld for ld in loads if base <= ld.load_id <= version]
 
     # ----- reading -----------------------------------------------------------------
-    def read(self, version: int | None = None, timestamp: datetime | str | None = None,
-             with_load_id: bool = False) -> DataFrame:
+    def read(self, version: int | None = None, timestamp: datetime | str | None = None) -> DataFrame:
         v = self.resolve_version(version, timestamp)
         chain = self.chain(v)
         gone = [ld.load_id for ld in chain if ld.expired]
         if gone:
             raise VersionError(f"version {v} needs expired loads {gone}")
+        return self._rows(chain)
+
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows that one load added."""
+        return self._rows([load])
+
+    def _rows(self, chain: list[Load]) -> DataFrame:
         head = chain[-1]
-        schema = head.schema
-        cols = [f.name for f in schema.fields]
-        read_schema = T.StructType(schema.fields + [T.StructField("load_id", T.LongType())])
-        paths = [f"{self.data_path}/load_id={ld.load_id}" for ld in chain if ld.row_count > 0]
-        if not paths:
-            df = self.spark.createDataFrame([], read_schema)
-        else:
-            df = (self.spark.read.schema(read_schema).option("basePath", self.data_path)
-                  .parquet(*paths))
-            text = text_partitions(head.partition_cols, schema)
-            df = df.select(*[unescape_empty(c) if c in text else c for c in df.columns])
-        for ld in chain:
+        cols = [f.name for f in head.schema.fields]
+        folders = [ld for ld in chain if ld.row_count > 0]
+        if not folders:
+            return self.spark.createDataFrame([], head.schema)
+        df = (self.spark.read.schema(T.StructType([*head.schema.fields, T.StructField("write", T.StringType())]))
+              .option("basePath", self.data_path).parquet(*[self.load_path(ld) for ld in folders]))
+        text = text_partitions(head.partition_cols, head.schema)
+        df = df.select(*[unescape_empty(c) if c in text else c for c in df.columns])
+        for k, ld in enumerate(chain):
             if ld.replaced_json:
                 spec = json.loads(ld.replaced_json)
-                hidden = (F.col("load_id") < F.lit(ld.load_id)) & partition_match(
-                    spec["columns"], spec["values"], schema)
+                hidden = F.col("write").isin([e.folder for e in chain[:k]]) & partition_match(spec["columns"], spec["values"])
                 df = df.where(~hidden)
-        return df.select(*cols, *(["load_id"] if with_load_id else []))
+        return df.select(*cols)
 
     # ----- writing -----------------------------------------------------------------
-    def _next_id(self) -> int:
-        """The id after the last load, past folders that stopped writes of other processes left.
-
-        Such a folder stays as it is, without a record, and is never read; one that this
-        process left is removed and its id used again.
-        """
-        h = self.history()
-        load_id = h[-1].load_id + 1 if h else 0
-        while _hadoop_exists(self.spark, self.load_path(load_id)) and not remove_created(
-                self.spark, self.load_path(load_id)):
-            load_id += 1
-        return load_id
-
-    def load_path(self, load_id: int) -> str:
-        return f"{self.data_path}/load_id={load_id}"
+    def load_path(self, load: Load) -> str:
+        return f"{self.data_path}/write={load.folder}"
 
     def write(self, df: DataFrame, mode: str = "replace", partition_cols: list[str] | None = None,
               operation: str | None = None, loaded_at: datetime | None = None,
               source: str | None = None, batch_id: int | None = None,
               replaced: dict | None = None, max_records_per_file: int | None = None,
-              writer_options: dict | None = None, optimize_write: bool = True) -> Load:
+              writer_options: dict | None = None, optimize_write: bool = True, after: int | None = None) -> Load:
         """Write ``df`` as a new load; ``mode`` is replace, append or overwrite_partitions.
 
         With ``optimize_write`` (the default) a partitioned write first
@@ -297,36 +298,31 @@ class LakeTable:
         larger than the advisory size, instead of every input task writing a
         small file into every partition it sees. Frames already arranged for
         the write (clustered or compacted) pass ``optimize_write=False``.
+
+        A load made of the table's own rows names the version they were read from in
+        ``after``; if another load came in since, it is not recorded and ``WriteConflict`` is raised.
         """
-        h = self.history()
-        load_id = self._next_id()
-        if mode == "replace":
-            base = load_id
-            parts = list(partition_cols or [])
-        elif mode in ("append", "overwrite_partitions"):
-            if not h:
-                base, parts = load_id, list(partition_cols or [])
-            else:
-                prev = h[-1]
-                base, parts = prev.base_load_id, prev.partition_cols
-                prev_cols = [f.name for f in prev.schema.fields]
-                if sorted(prev_cols) != sorted(df.columns):
-                    raise ValueError(f"append columns {df.columns} differ from table columns {prev_cols}")
-                df = df.select(*prev_cols)
-        else:
+        if mode not in ("replace", "append", "overwrite_partitions"):
             raise ValueError(f"unknown write mode {mode!r}")
         if mode == "overwrite_partitions" and not replaced:
             raise ValueError("overwrite_partitions needs the partitions it replaces")
+        h = self.history()
+        parts = list(partition_cols or [])
+        if mode != "replace" and h:
+            parts, known = h[-1].partition_cols, [f.name for f in h[-1].schema.fields]
+            if sorted(known) != sorted(df.columns):
+                raise ValueError(f"append columns {df.columns} differ from table columns {known}")
+            df = df.select(*known)
         missing = [c for c in parts if c not in df.columns]
         if missing:
             raise ValueError(f"partition columns {missing} are not in the frame")
-        target = self.load_path(load_id)
         text = text_partitions(parts, df.schema)
         if text:
             df = df.select(*[escape_empty(c) if c in text else F.col(f"`{c}`") for c in df.columns])
         if optimize_write and parts:
             df = df.hint("rebalance", *parts)
-        obs = Observation(f"load_{load_id}_{abs(hash(self.path))}")
+        folder = uuid.uuid4().hex
+        obs = Observation(f"write_{folder}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -334,15 +330,18 @@ class LakeTable:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         for k, v in (writer_options or {}).items():
             writer = writer.option(k, v)
+        load = Load(-1, -1, _to_utc_naive(loaded_at) if loaded_at else _now(), operation or mode, 0, df.schema.json(), parts,
+                    json.dumps(replaced, default=str) if replaced else None, source, batch_id, folder)
+        target = self.load_path(load)
         _CREATED.add(target)
-        with writing_tasks(df.sparkSession):
+        keep_small_tasks(df.sparkSession)
+        try:
             writer.parquet(target)
-        rows = int(obs.get["rows"])
-        load = Load(load_id, base, _to_utc_naive(loaded_at) if loaded_at else _now(),
-                    operation or mode, rows, df.schema.json(), parts,
-                    json.dumps(replaced, default=str) if replaced else None, source, batch_id)
-        self._record([load])
-        return load
+            load.row_count = int(obs.get["rows"])
+            return self._record(load, mode, after)
+        except BaseException:
+            remove_created(self.spark, target)
+            raise
 
     def write_many(self, df: DataFrame, loads: list[Load]) -> list[Load]:
         """Write several loads in one job: ``df`` carries a ``load_id`` column.
@@ -351,36 +350,49 @@ class LakeTable:
         job per day. Each given load's row_count is filled from the data.
         """
         parts = loads[0].partition_cols
-        known = {ld.load_id for ld in self.history()}
-        clash = known & {ld.load_id for ld in loads}
+        clash = {ld.load_id for ld in self.history()} & {ld.load_id for ld in loads}
         if clash:
             raise ValueError(f"loads {sorted(clash)} already exist")
-        counts = {r["load_id"]: r["count"] for r in df.groupBy("load_id").count().collect()}
+        token = uuid.uuid4().hex
         text = text_partitions(parts, df.schema)
-        df = df.select(*[escape_empty(c) if c in text else F.col(f"`{c}`") for c in df.columns])
-        # new load ids only, so appending to the data folder never touches existing files
-        df.write.mode("append").partitionBy("load_id", *parts).parquet(self.data_path)
-        schema_json = df.drop("load_id").schema.json()
+        rows = df.select(*[escape_empty(c) if c in text else F.col(f"`{c}`") for c in df.columns if c != "load_id"],
+                         F.concat(F.lit(f"{token}-"), "load_id").alias("write"))
+        # new names only, so appending to the data folder never touches existing files
+        rows.write.mode("append").partitionBy("write", *parts).parquet(self.data_path)
+        counts = {r["load_id"]: r["count"] for r in df.groupBy("load_id").count().collect()}
         for ld in loads:
-            _CREATED.add(f"{self.data_path}/load_id={ld.load_id}")
+            ld.folder = f"{token}-{ld.load_id}"
+            _CREATED.add(self.load_path(ld))
             ld.row_count = int(counts.get(ld.load_id, 0))
-            ld.schema_json = schema_json
-            ld.partition_cols = list(parts)
-        self._record(loads)
+            ld.schema_json = rows.drop("write").schema.json()
+            if not self._claim(ld):
+                raise WriteConflict(f"another writer has recorded load {ld.load_id} of {self.path}")
         return loads
 
-    def _record(self, loads: list[Load]) -> None:
-        rows = [ld.as_row() for ld in loads]
-        (self.spark.createDataFrame(rows, LOADS_SCHEMA).repartition(1)
-         .write.mode("append").partitionBy("load_id").parquet(self.loads_path))
-        _CREATED.add(self.loads_path)
-        if self._loads is not None:
-            self._loads = sorted(self._loads + list(loads), key=lambda ld: ld.load_id)
-
-    def mark_expired(self, load_ids: list[int], at: datetime | None = None) -> None:
-        if not load_ids:
-            return
-        rows = [(int(i), _to_utc_naive(at) if at else _now()) for i in load_ids]
-        (self.spark.createDataFrame(rows, EXPIRED_SCHEMA).repartition(1)
-         .write.mode("append").parquet(self.expired_path))
-        self._loads = None
+    def _claim(self, load: Load) -> bool:
+        """Put a load's record under its number; False if another writer was faster."""
+        draft = f"{self.loads_path}/.{load.folder}"
+        self.store.put(draft, load.as_json())
+        if self.store.move_if_free(draft, self.record_path(load.load_id)):
+            self._loads[load.load_id] = load
+            return True
+        self.store.delete(draft)
+        return False
+
+    def _record(self, load: Load, mode: str, after: int | None) -> Load:
+        """Make a written load the table's next version."""
+        with _COMMIT:
+            while True:
+                h = self.history()
+                if after is not None and h[-1].load_id != after:
+                    raise WriteConflict(f"{self.path} has moved on from version {after} to {h[-1].load_id}")
+                load.load_id = h[-1].load_id + 1 if h else 0
+                load.base_load_id = load.load_id if mode == "replace" or not h else h[-1].base_load_id
+                if mode != "replace" and h and h[-1].partition_cols != load.partition_cols:
+                    raise WriteConflict(f"{self.path} is now partitioned by {h[-1].partition_cols}")
+                if self._claim(load):
+                    return load
+
+    def mark_expired(self, loads: list[Load]) -> None:
+        for ld in loads:
+            self.store.put(f"{self.expired_path}/{ld.load_id}", "")

@@ -3,17 +3,18 @@ restore, audit, statistics and Bloom-filtered point lookups."""
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.zorder import cluster_for_write, zorder_key
-from marketframe.plans.tables import LakeTable, Load, _now, remove_created
+from marketframe.plans.tables import LakeTable, Load, VersionError, _now, partition_match, remove_created
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+FILES_PER_TASK = 16
 
 
 def files_per_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -27,40 +28,40 @@ def files_per_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 def compact_files(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES,
                   cluster_cols: list[str] | None = None, loaded_at: datetime | None = None) -> Load:
-    """Rewrite the latest version into few large files as a new replacing load.
+    """Rewrite the partitions that hold more files than they need; the others keep their files.
 
-    Each partition gets ``min(files before, ceil(bytes / target))`` file slots;
-    rows are spread over slots by their clustering key when given (keeping
-    files narrow in that key), else by a row hash. Rows, values and partition
-    columns are unchanged; earlier versions stay readable until expired.
+    A partition needs ``ceil(bytes / target)`` files. Rows are spread over them by
+    their clustering key when given (keeping files narrow in that key), else by a row
+    hash. Rows, values and partition columns are unchanged; earlier versions stay readable
+    until expired. Returns the new load, or the latest one if no partition needs work.
     """
     latest = table.history()[-1]
     parts = latest.partition_cols
-    current = table.read()
-    stats = files_per_partition(current, parts) if parts else files_per_partition(
-        current.withColumn("_all", F.lit(1)), ["_all"]).drop("_all")
-    stats = stats.withColumn("_slots", F.least(
-        F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))))
-    ).select(*parts, "_slots")
+    current = table.read(version=latest.load_id)
+    slots = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
+    crowded = files_per_partition(current, parts).withColumn("_slots", slots).where(
+        F.col("files") > F.col("_slots")).drop("bytes").collect()
+    if not crowded:
+        return latest
+    rows = current.where(partition_match(parts, [[r[c] for c in parts] for r in crowded])) if parts else current
     if cluster_cols:
         bits = 8
-        key = zorder_key(current, cluster_cols, bits, table.row_count()).cast("double") / F.lit(float(2 ** (bits * len(cluster_cols))))
+        key = zorder_key(rows, cluster_cols, bits, table.row_count()).cast("double") / F.lit(float(2 ** (bits * len(cluster_cols))))
     else:
         key = F.pmod(F.xxhash64(*current.columns), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
-    keyed = current.withColumn("_key", key)
     if parts:
-        keyed = keyed.join(stats, on=[keyed[c].eqNullSafe(stats[c]) for c in parts],
-                           how="inner").select(keyed["*"], stats["_slots"])
+        sizes = table.spark.createDataFrame([(*[r[c] for c in parts], r["_slots"]) for r in crowded],
+                                            T.StructType([*[current.schema[c] for c in parts], T.StructField("_slots", T.IntegerType())]))
+        rows = rows.join(sizes, on=[rows[c].eqNullSafe(sizes[c]) for c in parts]).select(rows["*"], sizes["_slots"])
     else:
-        keyed = keyed.withColumn("_slots", F.lit(int(stats.first()["_slots"] or 1)))
-    keyed = keyed.withColumn("_slot", F.least(F.floor(F.col("_key") * F.col("_slots")),
-                                              F.col("_slots") - 1).cast("int"))
-    n = max(1, int(current.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    order = [*parts, "_slot", *(cluster_cols or [])]
-    out = (keyed.repartition(n, *parts, "_slot").sortWithinPartitions(*order)
-           .drop("_key", "_slots", "_slot"))
-    return table.write(out.select(*current.columns), mode="replace", partition_cols=parts,
-                       operation="compact", loaded_at=loaded_at, optimize_write=False)
+        rows = rows.withColumn("_slots", F.lit(crowded[0]["_slots"]))
+    rows = rows.withColumn("_slot", F.least(F.floor(key * F.col("_slots")), F.col("_slots") - 1).cast("int"))
+    width = max(int(table.spark.conf.get("spark.sql.shuffle.partitions")), sum(r["_slots"] for r in crowded) // FILES_PER_TASK)
+    out = rows.repartition(width, *parts, "_slot").sortWithinPartitions(*parts, "_slot", *(cluster_cols or []))
+    replaced = {"columns": parts, "values": [[r[c] for c in parts] for r in crowded]} if parts else None
+    return table.write(out.select(*current.columns), mode="overwrite_partitions" if parts else "replace",
+                       replaced=replaced, partition_cols=parts, operation="compact", loaded_at=loaded_at,
+                       optimize_write=False, after=latest.load_id)
 
 
 def cluster_rewrite(table: LakeTable, cluster_cols: list[str] | None = None,
@@ -70,13 +71,13 @@ def cluster_rewrite(table: LakeTable, cluster_cols: list[str] | None = None,
     With none of the columns present, the rows are written unclustered, still as one load.
     """
     latest = table.history()[-1]
-    current = table.read()
+    current = table.read(version=latest.load_id)
     wanted = cluster_cols if cluster_cols is not None else ["customer_id", "transaction_type"]
     present = [c for c in wanted if c in current.columns]
     out = cluster_for_write(current, latest.partition_cols, present, row_count=table.row_count())
     return table.write(out, mode="replace", partition_cols=latest.partition_cols,
                        operation="cluster" if present else "rewrite", loaded_at=loaded_at,
-                       max_records_per_file=max_records_per_file, optimize_write=not present)
+                       max_records_per_file=max_records_per_file, optimize_write=not present, after=latest.load_id)
 
 
 def retained_loads(loads: list[Load], now: datetime, retention: timedelta) -> set[int]:
@@ -112,10 +113,10 @@ def expire_history(table: LakeTable, retention: timedelta = timedelta(days=7),
     loads = table.history()
     now = now or _now()
     keep = retained_loads(loads, now, retention)
-    drop = [ld.load_id for ld in loads if ld.load_id not in keep and not ld.expired]
-    for i in drop:
-        remove_created(table.spark, f"{table.data_path}/load_id={i}")
-    table.mark_expired(drop, at=now)
+    drop = [ld for ld in loads if ld.load_id not in keep and not ld.expired]
+    table.mark_expired(drop)
+    for ld in drop:
+        remove_created(table.spark, table.load_path(ld))
     rows = [(ld.load_id, ld.loaded_at, ld.row_count, ld.load_id in keep) for ld in loads]
     schema = "load_id bigint, loaded_at timestamp, row_count bigint, retained boolean"
     return table.spark.createDataFrame(rows, schema)
@@ -143,7 +144,7 @@ def backup_copy(source: LakeTable, backup: LakeTable, loaded_at: datetime | None
         raise RuntimeError(f"backup of {source.path} does not match: {a} vs {b}")
     # older backups of this run are superseded; drop their files
     for ld in backup.history()[:-1]:
-        remove_created(backup.spark, f"{backup.data_path}/load_id={ld.load_id}")
+        remove_created(backup.spark, backup.load_path(ld))
     return copied
 
 
@@ -160,44 +161,33 @@ def version_audit(table: LakeTable) -> DataFrame:
 
     An append adds exactly its own rows and removes none. Replacing and
     partition-overwriting loads are compared with their predecessor as
-    multisets over all columns, all such comparisons in one aggregation.
+    multisets over all columns, all such comparisons in one aggregation. Where either
+    version has expired, the rows added and removed are unknown (null).
     """
-    spark = table.spark
-    loads = table.history()
-    compared = [ld for ld in loads if ld.operation != "append" or ld.replaced_json]
-    diffs = {}
-    if compared:
-        sides = []
-        for ld in compared:
-            new = table.read(version=ld.load_id).withColumn("_pair", F.lit(ld.load_id)) \
-                .withColumn("_n", F.lit(1))
-            sides.append(new)
-            if ld.load_id > 0:
-                old = table.read(version=ld.load_id - 1)
-                cols = [c for c in new.columns if c not in ("_pair", "_n")]
-                if sorted(old.columns) == sorted(cols):
-                    sides.append(old.select(*cols).withColumn("_pair", F.lit(ld.load_id))
-                                 .withColumn("_n", F.lit(-1)))
-        allrows = sides[0]
-        for s in sides[1:]:
-            allrows = allrows.unionByName(s)
-        cols = [c for c in allrows.columns if c not in ("_pair", "_n")]
-        per = allrows.groupBy("_pair", *cols).agg(F.sum("_n").alias("_d"))
-        agg = per.groupBy("_pair").agg(
-            F.sum(F.greatest(F.col("_d"), F.lit(0))).alias("added"),
-            F.sum(F.greatest(-F.col("_d"), F.lit(0))).alias("removed"))
-        diffs = {r["_pair"]: (r["added"], r["removed"]) for r in agg.collect()}
+    loads, differences, sides = table.history(), {}, []
+    for before, ld in zip([None, *loads], loads):
+        if before and (ld.base_load_id == ld.load_id or ld.replaced_json):
+            try:
+                new, old = table.read(version=ld.load_id), table.read(version=before.load_id)
+            except VersionError:
+                differences[ld.load_id] = (None, None)
+                continue
+            sides += [rows.select(F.lit(ld.load_id).alias("load_id"), F.to_json(F.struct(*sorted(rows.columns))).alias("row"),
+                                  F.lit(sign).alias("n")) for rows, sign in ((new, 1), (old, -1))]
+    if sides:
+        both = reduce(DataFrame.unionByName, sides).groupBy("load_id", "row").agg(F.sum("n").alias("n"))
+        differences |= {r[0]: (r[1], r[2]) for r in both.groupBy("load_id").agg(
+            F.sum(F.greatest("n", F.lit(0))), F.sum(F.greatest(-F.col("n"), F.lit(0)))).collect()}
     out, size = [], 0
     for ld in loads:
-        if ld.operation == "append" and not ld.replaced_json:
-            added, removed = ld.row_count, 0
-        else:
-            added, removed = (int(x or 0) for x in diffs.get(ld.load_id, (0, 0)))
-        size = size + added - removed
-        out.append((ld.load_id, ld.loaded_at, ld.operation, int(size), int(added), int(removed)))
-    schema = ("load_id bigint, loaded_at timestamp, operation string, row_count bigint, "
-              "rows_added bigint, rows_removed bigint")
-    return spark.createDataFrame(out, schema)
+        added, removed = differences.get(ld.load_id, (ld.row_count, 0))
+        if ld.base_load_id == ld.load_id:
+            size = ld.row_count
+        elif size is not None:
+            size = None if added is None else size + added - removed
+        out.append((ld.load_id, ld.loaded_at, ld.operation, size, added, removed))
+    return table.spark.createDataFrame(out, """load_id bigint, loaded_at timestamp, operation string, row_count bigint,
+                                               rows_added bigint, rows_removed bigint""")
 
 
 def table_statistics(df: DataFrame, by: list[str], columns: dict[str, list[str]]) -> DataFrame:

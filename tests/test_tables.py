@@ -1,6 +1,7 @@
 """Versioned tables and upkeep: versions, time travel, expiry, restore, audit, compaction, clustering, lookups."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.layers import add_bronze_keys
 from marketframe.plans import upkeep
 from marketframe.plans.keyed import KeyedTable
-from marketframe.plans.tables import LakeTable, VersionError
+from marketframe.plans.tables import LakeTable, VersionError, WriteConflict
 
 D0 = datetime(2024, 1, 1)
 
@@ -50,10 +51,12 @@ def test_expiry_keeps_versions_current_inside_retention(spark, work):
     t = LakeTable(spark, f"{work}/t")
     for day in (0, 1, 9):
         t.write(rows(spark, 2 + day), loaded_at=D0 + timedelta(days=day))
+    first = t.load_path(t.history()[0])
+    assert os.path.exists(first)
     out = {r["load_id"]: r["retained"] for r in
            upkeep.expire_history(t, timedelta(days=7), now=D0 + timedelta(days=10)).collect()}
     assert out == {0: False, 1: True, 2: True}
-    assert not os.path.exists(f"{t.data_path}/load_id=0")
+    assert not os.path.exists(first)
     with pytest.raises(VersionError):
         t.read(version=0)
     assert t.read(version=1).count() == 3
@@ -97,9 +100,9 @@ def test_compaction_reduces_files_and_keeps_rows(spark, work):
     t = LakeTable(spark, f"{work}/t")
     t.write(rows(spark, 60).repartition(6), partition_cols=["date", "region"], max_records_per_file=3,
             optimize_write=False)
-    before = count_files(f"{t.data_path}/load_id=0")
+    before = count_files(t.load_path(t.history()[0]))
     upkeep.compact_files(t)
-    after = count_files(f"{t.data_path}/load_id=1")
+    after = count_files(t.load_path(t.history()[1]))
     assert max(after.values()) == 1 and sum(after.values()) < sum(before.values())
     assert sorted(map(tuple, t.read().collect())) == sorted(map(tuple, t.read(version=0).collect()))
 
@@ -186,12 +189,63 @@ def test_empty_text_in_partition_columns_survives_and_prunes(spark, work):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
-def test_write_passes_over_an_unfinished_load_of_another_process(spark, work):
+def test_unfinished_load_of_another_process_is_not_read(spark, work):
     t = LakeTable(spark, f"{work}/t")
     t.write(rows(spark, 3))
-    left = f"{t.data_path}/load_id=1"
+    left = f"{t.data_path}/write=left"
     rows(spark, 2).write.parquet(left)
     t.write(rows(spark, 2, "GB", 10), mode="append")
     assert LakeTable(spark, t.path).read().count() == 5 and os.path.exists(left)
-    with pytest.raises(VersionError):
-        t.read(version=1)
+
+
+def test_two_table_objects_write_in_turn(spark, work):
+    first, second = LakeTable(spark, f"{work}/t"), LakeTable(spark, f"{work}/t")
+    assert first.history() == second.history() == []
+    for k, table in enumerate((first, second, first, first, second)):
+        table.write(rows(spark, k + 1, start=10 * k), mode="append")
+    assert first.read().count() == second.read().count() == 15
+    assert [second.read(version=v).count() for v in range(5)] == [1, 3, 6, 10, 15]
+
+
+def test_writers_append_at_the_same_time(spark, work):
+    tables = [LakeTable(spark, f"{work}/t") for _ in range(6)]
+    frames = [rows(spark, k + 1, start=10 * k) for k in range(6)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda t, f: t.write(f, mode="append", partition_cols=["date", "region"]), tables, frames))
+    loads = tables[0].history()
+    assert [ld.load_id for ld in loads] == list(range(6)) and tables[0].read().count() == 21
+    sizes = [tables[0].read(version=v).count() for v in range(6)]
+    assert sorted(b - a for a, b in zip([0, *sizes], sizes)) == [1, 2, 3, 4, 5, 6]
+
+
+def test_rewrites_do_not_hide_newer_rows(spark, work):
+    t = LakeTable(spark, f"{work}/t")
+    t.write(rows(spark, 5))
+    read = t.read()
+    LakeTable(spark, t.path).write(rows(spark, 2, start=50), mode="append")
+    with pytest.raises(WriteConflict):
+        t.write(read, after=0)
+    assert t.read().count() == 7 and len(os.listdir(t.data_path)) == 2
+
+
+def test_compaction_leaves_packed_partitions_alone(spark, work):
+    t = LakeTable(spark, f"{work}/t")
+    t.write(rows(spark, 30), partition_cols=["date", "region"])
+    assert upkeep.compact_files(t).load_id == 0
+    more = rows(spark, 4, region=None, start=100).where("date = '2024-01-02'").unionByName(rows(spark, 3, start=200).where(
+        "date = '2024-01-01'"))
+    t.write(more, mode="append")
+    before = {r[0] for r in t.read().where("date <> '2024-01-01'").select("_metadata.file_path").distinct().collect()}
+    upkeep.compact_files(t)
+    after = {r[0] for r in t.read().where("date <> '2024-01-01'").select("_metadata.file_path").distinct().collect()}
+    assert before == after and t.read().select("_metadata.file_path").distinct().count() == len(after) + 1
+    assert sorted(map(tuple, t.read().collect()), key=str) == sorted(map(tuple, t.read(version=1).collect()), key=str)
+
+
+def test_audit_after_expiry(spark, work):
+    t = LakeTable(spark, f"{work}/t")
+    for day, mode in ((0, "replace"), (1, "append"), (9, "replace"), (10, "append"), (11, "replace")):
+        t.write(rows(spark, 2 + day, start=0), mode=mode, loaded_at=D0 + timedelta(days=day))
+    upkeep.expire_history(t, timedelta(days=1), now=D0 + timedelta(days=11))
+    assert [tuple(r)[2:] for r in upkeep.version_audit(t).collect()] == [
+        ("replace", 2, 2, 0), ("append", 5, 3, 0), ("replace", 11, None, None), ("append", 23, 12, 0), ("replace", 13, 1, 11)]
