@@ -60,16 +60,19 @@ def lookback_frame(df: DataFrame, by: str, order: list[str], block: Column, look
     return own.unionByName(halo), w
 
 
-def anomaly_alerts(ticks: DataFrame, n: int = 50, z: float = 4.0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def anomaly_alerts(ticks: DataFrame, n: int = 50, z: float = 4.0, chunk_rows: int = CHUNK_ROWS,
+                   order: list[str] | None = None) -> DataFrame:
     """Ticks whose price lies more than ``z`` sample deviations from the mean of the previous ``n``.
 
-    Ordered by (ts, tick_id) per symbol; only ticks with ``n`` earlier ticks
+    Ordered by (ts, tick_id) per symbol unless another order is given, which
+    begins with a timestamp; only ticks with ``n`` earlier ticks
     and a positive deviation are tested. The series is cut into chunks with
     an ``n``-row halo, so a symbol holding a large share of ticks spreads over
     many tasks.
     """
-    framed, w = lookback_frame(ticks.select("tick_id", "symbol", "ts", "price"), "symbol", ["ts", "tick_id"],
-                               F.to_date("ts"), n, chunk_rows)
+    order = order or ["ts", "tick_id"]
+    columns = dict.fromkeys(["tick_id", "symbol", "ts", "price", *order])
+    framed, w = lookback_frame(ticks.select(*columns), "symbol", order, F.to_date(order[0]), n, chunk_rows)
     prev = w.rowsBetween(-n, -1)
     staged = framed.select("tick_id", "symbol", "ts", "price", "_halo",
                            F.count("price").over(prev).alias("_n"),

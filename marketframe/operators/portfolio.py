@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.accounts import latest_per_key
@@ -62,6 +62,40 @@ def counted_trades(trades: DataFrame) -> DataFrame:
     return latest_per_key(filled, "trade_id", ["booked_at"])
 
 
+def signed_quantity() -> Column:
+    """Units bought, or units sold as a negative number."""
+    return F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+
+
+def realized_profit(trades: DataFrame) -> DataFrame:
+    """Match each sale with the purchases it closes, first in, first out; one row per matched pair of trades.
+
+    Units bought and units sold are numbered from 0 in trade order, so every trade is a
+    range of numbers, and overlapping ranges match, whichever came first. Instead of comparing all
+    purchases with all sales, both are put in the order of their first unit: each
+    trade then meets the latest trade of the other side that began before it.
+    """
+    t = counted_trades(trades).where(F.col("quantity") >= 1)
+    same_side = Window.partitionBy("portfolio_id", "symbol", "side").orderBy("ts", "trade_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    end = F.sum("quantity").over(same_side)
+    ranges = t.select("portfolio_id", "symbol", "side", (end - F.col("quantity")).alias("start"),
+                      F.struct("trade_id", "price", "ts", (end - F.col("quantity")).alias("start"), end.alias("end")).alias("trade"))
+    begun = Window.partitionBy("portfolio_id", "symbol").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    buy, sell = (F.max_by(F.when(F.col("side") == side, F.col("trade")), F.when(F.col("side") == side, F.col("start")))
+                 .over(begun).alias(name) for side, name in (("BUY", "buy"), ("SELL", "sell")))
+    shared = F.least("buy.end", "sell.end") - F.greatest("buy.start", "sell.start")
+    # Where two ranges begin together, both rows show the same pair, and the purchase's is kept.
+    twice = (F.col("side") == "SELL") & (F.col("buy.start") == F.col("sell.start"))
+    pairs = ranges.select("portfolio_id", "symbol", "side", buy, sell).where(
+        F.col("buy").isNotNull() & F.col("sell").isNotNull() & (shared > 0) & ~twice)
+    return pairs.select(
+        "portfolio_id", "symbol", F.col("buy.trade_id").alias("buy_trade_id"), F.col("sell.trade_id").alias("sell_trade_id"),
+        shared.cast("long").alias("quantity"), F.col("buy.price").alias("buy_price"), F.col("sell.price").alias("sell_price"),
+        F.greatest("buy.ts", "sell.ts").alias("closed_at"),
+        (shared * (F.col("sell.price") - F.col("buy.price"))).alias("profit"))
+
+
 def positions(trades: DataFrame) -> DataFrame:
     """Running position and cash per portfolio and symbol after every counted trade.
 
@@ -69,7 +103,7 @@ def positions(trades: DataFrame) -> DataFrame:
     over its symbols.
     """
     t = counted_trades(trades)
-    signed = F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+    signed = signed_quantity()
     t = t.select("trade_id", "portfolio_id", "symbol", "ts", "price", signed.cast("long").alias("signed_qty"),
                  (-signed * F.col("price") - F.coalesce(F.col("fee"), F.lit(0.0))).alias("cash_flow"))
     w = Window.partitionBy("portfolio_id", "symbol").orderBy("ts", "trade_id") \

@@ -14,7 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.accounts import latest_per_key
-from marketframe.plans.tables import LakeTable, Load, _now
+from marketframe.plans.tables import LakeTable, Load, WriteConflict, _now
+
+MERGED_LOADS = 32
+
+
+def merge_down(table: LakeTable, key: list[str], order: list[str], loads: int = MERGED_LOADS) -> None:
+    """Once a version is made of many loads, store its latest rows as one, so that reads stay short."""
+    latest = table.latest_version()
+    if len(table.chain(latest)) < loads:
+        return
+    try:
+        table.write(latest_per_key(table.read(version=latest), key, order), operation="merge_down", after=latest)
+    except WriteConflict:
+        # Another batch came in meanwhile; a later one merges.
+        return
 
 
 class KeyedTable:

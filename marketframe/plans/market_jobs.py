@@ -272,6 +272,11 @@ def quote_payload_ingest(spark: SparkSession, landing: str) -> DataFrame:
     return table.read()
 
 
+def realized_profit(spark: SparkSession, landing: str) -> DataFrame:
+    """Realised profit of every portfolio, sale by sale, first in, first out."""
+    return portfolio.realized_profit(read_landed(spark, landing, "portfolio_trades"))
+
+
 # ----- reference SQL (DuckDB) over the landed tables, stating what the jobs above return ---------
 
 CLEAN_TICKS_SQL = """
@@ -391,6 +396,18 @@ SELECT trade_id, portfolio_id, symbol, ts, signed_qty, -signed_qty * price - coa
 FROM s WINDOW w AS (PARTITION BY portfolio_id, symbol ORDER BY ts, trade_id ROWS UNBOUNDED PRECEDING)
 """
 
+REALIZED_PROFIT_SQL = """
+WITH t AS (SELECT * FROM portfolio_trades WHERE status = 'FILLED'
+           QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY booked_at DESC) = 1),
+r AS (SELECT *, sum(quantity) OVER (PARTITION BY portfolio_id, symbol, side ORDER BY ts, trade_id
+                                    ROWS UNBOUNDED PRECEDING) AS up_to FROM t WHERE quantity >= 1),
+m AS (SELECT b.portfolio_id, b.symbol, b.trade_id AS buy_trade_id, s.trade_id AS sell_trade_id,
+             CAST(least(b.up_to, s.up_to) - greatest(b.up_to - b.quantity, s.up_to - s.quantity) AS BIGINT) AS quantity,
+             b.price AS buy_price, s.price AS sell_price, greatest(b.ts, s.ts) AS closed_at
+      FROM r b JOIN r s USING (portfolio_id, symbol) WHERE b.side = 'BUY' AND s.side = 'SELL')
+SELECT *, quantity * (sell_price - buy_price) AS profit FROM m WHERE quantity > 0
+"""
+
 THRESHOLD_ALERTS_SQL = f"""
 SELECT rule_id, tick_id, c.symbol, ts, price,
        CASE WHEN low IS NOT NULL AND price < low THEN 'LOW' WHEN high IS NOT NULL AND price > high THEN 'HIGH' END

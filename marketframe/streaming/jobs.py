@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketframe.operators import alerts, bars as bars_op
+from marketframe.operators import bars as bars_op
 from marketframe.operators.accounts import latest_per_key
 from marketframe.operators.layers import add_bronze_keys
 from marketframe.operators.research import scored_stories_frame, sentiment_ratio
+from marketframe.plans.keyed import merge_down
 from marketframe.plans.tables import LakeTable
 from marketframe.sources.messages import DECODED_COLUMNS, MESSAGE_KEY, decode_messages
 
@@ -200,54 +201,9 @@ class UpsertSink:
         order = len(self.table.history())
         self.table.write(df.withColumn("_batch", F.lit(order).cast("long")), mode="append",
                          batch_id=batch_id, source=stream_id(df), operation="stream_upsert")
+        merge_down(self.table, self.key, ["_batch"])
 
     def current(self) -> DataFrame:
         rows = self.table.read()
         cols = [c for c in rows.columns if c != "_batch"]
         return latest_per_key(rows, self.key, ["_batch"]).select(*cols)
-
-
-def stream_threshold_alerts(clean_stream: DataFrame, rules: DataFrame) -> DataFrame:
-    """Threshold alerts on a live tick stream: a stream-static join with the rules table."""
-    return alerts.threshold_alerts(clean_stream, rules)
-
-
-ANOMALY_SCHEMA = ("tick_id bigint, symbol string, ts timestamp, price double, mean_prev double, "
-                  "std_prev double, z_score double")
-
-
-def stream_anomaly_alerts(clean_stream: DataFrame, n: int = 50, z: float = 4.0) -> DataFrame:
-    """Anomaly alerts on a live tick stream with per-symbol state holding the last ``n`` prices.
-
-    Each micro-batch's ticks of a symbol are sorted by (ts, tick_id); ticks
-    not after the symbol's last processed tick are skipped. The result equals
-    the batch alerts when ticks arrive in time order.
-    """
-    import numpy as np
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            prices, last_ts, last_id = state.get
-            prices = list(prices)
-        else:
-            prices, last_ts, last_id = [], None, None
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts", "tick_id"], kind="mergesort")
-        out = []
-        for r in rows.itertuples(index=False):
-            t = pd.Timestamp(r.ts).value // 1000
-            if last_ts is not None and (t, r.tick_id) <= (last_ts, last_id):
-                continue
-            if len(prices) == n:
-                arr = np.asarray(prices, dtype="float64")
-                mean, std = arr.mean(), arr.std(ddof=1)
-                if std > 0 and abs(r.price - mean) > z * std:
-                    out.append((r.tick_id, r.symbol, r.ts, r.price, mean, std, (r.price - mean) / std))
-            prices = (prices + [float(r.price)])[-n:]
-            last_ts, last_id = t, int(r.tick_id)
-        state.update((prices, last_ts, last_id))
-        if out:
-            yield pd.DataFrame(out, columns=["tick_id", "symbol", "ts", "price", "mean_prev", "std_prev", "z_score"])
-
-    return (clean_stream.select("tick_id", "symbol", "ts", "price").groupBy("symbol")
-            .applyInPandasWithState(step, ANOMALY_SCHEMA, "prices array<double>, last_us long, last_id long",
-                                    "append", GroupStateTimeout.NoTimeout))

@@ -21,24 +21,6 @@ def made_up_ticks(spark, n=300):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_stream_anomalies_equal_batch(spark, work):
-    ticks = made_up_ticks(spark)
-    inbox = f"{work}/inbox"
-    for k in range(3):
-        ticks.where((F.col("tick_id") >= 100 * k) & (F.col("tick_id") < 100 * (k + 1))) \
-            .coalesce(1).write.parquet(f"{inbox}/part{k}")
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
-        .parquet(inbox)
-    table = LakeTable(spark, f"{work}/alerts")
-    q = (S.stream_anomaly_alerts(stream, 10, 2.0).writeStream.outputMode("append")
-         .foreachBatch(S.BatchSink(table)).option("checkpointLocation", f"{work}/ckpt")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    want = {r["tick_id"] for r in alerts.anomaly_alerts(ticks, 10, 2.0).collect()}
-    got = {r["tick_id"] for r in table.read().collect()} if table.exists() else set()
-    assert want and got == want
-
-
 def test_sink_skips_a_batch_seen_before(spark, work):
     table = LakeTable(spark, f"{work}/t")
     sink = S.BatchSink(table)
