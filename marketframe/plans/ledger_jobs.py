@@ -7,6 +7,7 @@ working area (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,16 @@ def bronze_filtered_read(spark: SparkSession, landing: str) -> DataFrame:
     return lake.read_bronze(BRONZE, {"region": "GB", "transaction_type": "WITHDRAWAL", "no_such_column": "x"})
 
 
+def concurrent_ingest(spark: SparkSession, landing: str) -> DataFrame:
+    """Land the transactions of every channel in one bronze table, each by a writer of its own, all at the same time."""
+    raw, lake = _raw(spark, landing), _lake(spark, "concurrent_ingest")
+    channels = [r[0] for r in raw.select("channel").distinct().collect()]
+    parts = [raw.where(F.col("channel").eqNullSafe(F.lit(c).cast("string"))) for c in channels]
+    with ThreadPoolExecutor(max(1, len(parts))) as pool:
+        list(pool.map(lambda part: lake.write_bronze(part, BRONZE, mode="append"), parts))
+    return lake.table("bronze", BRONZE).read()
+
+
 def custom_partition_write(spark: SparkSession, landing: str) -> DataFrame:
     """Bronze partitioned by region then channel (an unknown requested column is dropped)."""
     lake = _lake(spark, "custom_partition_write")

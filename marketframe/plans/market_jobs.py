@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import alerts, bars as bars_op, indicators, portfolio, research, risk
+from marketframe.operators import alerts, bars as bars_op, indicators, portfolio, prices, research, risk
 from marketframe.plans.tables import LakeTable
 from marketframe.session import new_work_dir
 from marketframe.sources.landed import read_landed
@@ -277,6 +277,21 @@ def realized_profit(spark: SparkSession, landing: str) -> DataFrame:
     return portfolio.realized_profit(read_landed(spark, landing, "portfolio_trades"))
 
 
+def daily_price_master(spark: SparkSession, landing: str) -> DataFrame:
+    """One daily close per symbol from prints, topic and API, written as a table; unreadable records are set aside."""
+    from marketframe.sources.messages import MESSAGE_KEY, decode_failure, decode_messages, first_delivery, normalize_quotes
+    securities, work = read_landed(spark, landing, "securities"), new_work_dir(spark, "daily_price_master")
+    decoded = decode_messages(first_delivery(read_landed(spark, landing, "quote_messages")))
+    quotes, rejected = normalize_quotes(read_landed(spark, landing, "quote_payloads"))
+    LakeTable(spark, f"{work}/quarantine/quote_messages").write(decoded.where("not valid").select(
+        *MESSAGE_KEY, decode_failure().alias("reason"), F.col("value").alias("raw_value")))
+    LakeTable(spark, f"{work}/quarantine/quote_payloads").write(rejected)
+    prints = daily_bar_frame(spark, landing).select("symbol", F.to_date("bar_ts").alias("day"), "close")
+    master = prices.price_master({"prints": prints, "topic": prices.daily_closes(decoded.where("valid"), securities),
+                                  "api": prices.daily_closes(quotes, securities)}).withColumnRenamed("prints_close", "print_close")
+    return _write_table(spark, master, "daily_prices", path=f"{work}/gold/daily_prices")
+
+
 # ----- reference SQL (DuckDB) over the landed tables, stating what the jobs above return ---------
 
 CLEAN_TICKS_SQL = """
@@ -686,3 +701,18 @@ SELECT provider, symbol, ts, price, size, trade_date, fetch_id FROM u
 QUALIFY row_number() OVER (PARTITION BY provider, symbol, ts ORDER BY fetched_at DESC, fetch_id DESC,
                            price DESC NULLS LAST, size DESC NULLS LAST) = 1
 """
+
+DAILY_PRICE_MASTER_SQL = f"""
+WITH f AS (
+  SELECT 1 AS feed, symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS day, close FROM ({DAILY_BARS_SQL}) b
+  UNION ALL
+  SELECT 2, upper(trim(symbol)), CAST(ts AT TIME ZONE 'UTC' AS DATE), arg_max(price, (ts, price)) FROM ({MESSAGE_DECODE_SQL}) m
+  WHERE valid AND upper(trim(symbol)) IN (SELECT symbol FROM securities) GROUP BY ALL
+  UNION ALL
+  SELECT 3, upper(trim(symbol)), CAST(ts AT TIME ZONE 'UTC' AS DATE), arg_max(price, (ts, price)) FROM ({QUOTE_PAYLOADS_SQL}) p
+  WHERE price > 0 AND upper(trim(symbol)) IN (SELECT symbol FROM securities) GROUP BY ALL)
+SELECT symbol, day, max(close) FILTER (feed = 1) AS print_close, max(close) FILTER (feed = 2) AS topic_close,
+       max(close) FILTER (feed = 3) AS api_close, arg_min(close, feed) AS close,
+       ['PRINTS', 'TOPIC', 'API'][min(feed)] AS source, max(close) / min(close) - 1 AS spread
+FROM f GROUP BY symbol, day
+"""

@@ -48,6 +48,15 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return decoded.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def decode_failure() -> F.Column:
+    """Why a decoded record is not valid: no value, no JSON object, or the first field that is missing or wrong."""
+    reasons = [(F.col("value").isNull(), "empty"),
+               (~F.coalesce(F.trim(F.col("value").cast("string")).startswith("{")
+                            & F.try_parse_json(F.col("value").cast("string")).isNotNull(), F.lit(False)), "parse"),
+               *[(F.col(c).isNull(), c) for c in ("symbol", "ts")]]
+    return F.coalesce(*[F.when(failed, F.lit(name)) for failed, name in reasons], F.lit("price"))
+
+
 def first_delivery(records: DataFrame) -> DataFrame:
     """One record per (topic, partition, offset): redelivered copies are identical, keep one."""
     return records.dropDuplicates(MESSAGE_KEY)
@@ -80,12 +89,14 @@ def normalize_quotes(payloads: DataFrame, mappings: dict | None = None) -> tuple
     """Flatten API payloads into quotes; returns (quotes, rejected payloads with a reason).
 
     A payload yields quotes only with status 200 and a body that is complete
-    JSON under its provider's schema. A new provider is one more entry of
+    JSON under its provider's schema; the others, and those of a provider without a
+    mapping, are rejected. A new provider is one more entry of
     body schema and field mapping. Re-fetches overlap: per (provider, symbol,
     ts) the quote of the latest-fetched payload is kept.
     """
     mappings = mappings or provider_mappings()
-    parts, rejected = [], []
+    unknown = F.coalesce(~F.col("provider").isin(list(mappings)), F.lit(True))
+    parts, rejected = [], [payloads.where(unknown).select("fetch_id", "provider", "http_status", F.lit("provider").alias("reason"))]
     for provider, (schema, mapping) in mappings.items():
         p = payloads.where(F.col("provider") == provider)
         body = F.from_json("body", schema)
