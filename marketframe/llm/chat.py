@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +86,16 @@ def repair(roles: list[int | None], start: int, end: int | None = None) -> list[
     return out[::-1]
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list, list, list]]:
-    """The turns of each conversation in a sorted partition: id, turns, roles, texts."""
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int | None], list, list, list]]:
+    """The turns of each conversation in a sorted part of the table: part and id, turns, roles, texts."""
     own, turns, roles, texts = None, [], [], []
     for batch in batches:
+        part = batch.column(4)[0].as_py() if batch.num_rows else None
         for conv, turn, role, text in zip(*(batch.column(k).to_pylist() for k in range(4))):
-            if turns and conv != own:
+            if turns and (part, conv) != own:
                 yield own, turns, roles, texts
                 turns, roles, texts = [], [], []
-            own = conv
+            own = part, conv
             turns.append(turn)
             roles.append(ALIASES.get((role or "").strip().lower()))
             texts.append(text or "")
@@ -105,8 +105,8 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | No
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The costs of a partition's first and last conversation, which may go on in other partitions."""
-    part, ends = TaskContext.get().partitionId(), []
-    for k, (conv, _, roles, _) in enumerate(_conversations(batches)):
+    ends = []
+    for k, ((part, conv), _, roles, _) in enumerate(_conversations(batches)):
         total = COSTS[roles[0]]
         for role in roles[1:]:
             total = join_costs(total, COSTS[role])
@@ -145,8 +145,8 @@ def render_turn(text: str, state: int, inserted: tuple[int, ...], merged: bool,
 
 def _render(borders: dict):
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows = TaskContext.get().partitionId(), []
-        for conv, turns, roles, texts in _conversations(batches):
+        rows = []
+        for (part, conv), turns, roles, texts in _conversations(batches):
             before, end = borders.get((part, conv), (START, None))
             for turn, role, text, (state, inserted, merged) in zip(turns, roles, texts, repair(roles, before, end)):
                 action = "merge" if merged else "keep" if role == state else "relabel"
@@ -181,7 +181,9 @@ def format_chats(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     order = ["conv_id", "turn", "role", F.xxhash64("text")]
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-               .repartitionByRange(width, *order).sortWithinPartitions(*order).checkpoint())
+               .repartitionByRange(width, *order).sortWithinPartitions(*order)
+               # The part is stored with its rows, since later steps may run several parts in one task.
+               .withColumn("part", F.spark_partition_id()).checkpoint())
     # At most two rows per partition.
     edges = ordered.mapInArrow(_edges, "part int, place int, conv long, costs array<double>").collect()
     return ordered.mapInArrow(_render(_borders(edges)), """

@@ -49,19 +49,55 @@ def fingerprints(total: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(total[size:] - total[:-size] > 1e-9, axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many items hold each shingle, and, under a null shingle, how many are long enough to count."""
+    hasher = WordHasher()
+    for batch in text_pieces(batches, 1):
+        words, offsets = hasher(batch.column(1))
+        values, at = shingles(words, offsets)
+        own = [np.unique(values[at[k]:at[k + 1]]) for k in np.flatnonzero(np.diff(offsets) >= SHINGLE_WORDS)]
+        held, number = np.unique(np.concatenate(own or [values[:0]]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *held.view(np.int64).tolist()], pa.int64()),
+                                          pa.array([len(own), *number.tolist()], pa.int64())], ["shingle", "n"])
+
+
+class ShingleWeights:
+    """Weights by how few of all items hold a shingle: log(1 + items / holders).
+
+    Only shingles that several items hold are stored, as all others weigh the same.
+    """
+
+    def __init__(self, items: int, counts: dict[int, int]) -> None:
+        self.rare = float(np.log1p(items))
+        self.shared = np.sort(np.array(list(counts), np.int64).view(np.uint64))
+        self.weight = np.log1p(items / np.array([counts[int(v)] for v in self.shared.view(np.int64)], np.float64))
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        if not len(self.shared):
+            return np.full(len(values), self.rare)
+        place = np.minimum(np.searchsorted(self.shared, values), len(self.shared) - 1)
+        return np.where(self.shared[place] == values, self.weight[place], self.rare)
+
+    @staticmethod
+    def of(benchmark: DataFrame) -> ShingleWeights:
+        """The weights over a whole benchmark (item_id, text)."""
+        counts = benchmark.mapInArrow(_item_shingles, "shingle long, n long").groupBy("shingle").agg(
+            F.sum("n").alias("n")).where("n > 1 or shingle is null").collect()
+        found = {r.shingle: r.n for r in counts}
+        return ShingleWeights(found.pop(None, 0), found)
+
+
 class PassageIndex:
-    """Finds the items of a benchmark in documents."""
+    """Finds some items of a benchmark in documents."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, radius: int) -> None:
-        self.threshold, self.radius, self.hasher = threshold, radius, WordHasher()
+    def __init__(self, items: list[tuple[int, str]], threshold: float, radius: int, weights: ShingleWeights) -> None:
+        self.threshold, self.radius, self.weights, self.hasher = threshold, radius, weights, WordHasher()
         words, offsets = self.hasher(pa.array([text for _, text in items], pa.string()))
         values, at = shingles(words, offsets)
         long_enough = np.flatnonzero(np.diff(offsets) >= SHINGLE_WORDS)
         self.ids = [items[k][0] for k in long_enough]
         own = [values[at[k]:at[k + 1]] for k in long_enough]
-        self.known, number = np.unique(np.concatenate([np.unique(v) for v in own] or [values[:0]]), return_counts=True)
-        self.weight = np.log1p(len(own) / number)
-        self.rare = float(np.log1p(len(own)))
+        self.known = np.unique(np.concatenate(own or [values[:0]]))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.sets = [np.unique(v) for v in own]
@@ -79,8 +115,7 @@ class PassageIndex:
     def weigh(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weights of shingles, and which of them the benchmark holds."""
         place = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
-        held = self.known[place] == values
-        return np.where(held, self.weight[place], self.rare), held
+        return self.weights(values), self.known[place] == values
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         window = np.unique(window)
@@ -138,10 +173,13 @@ class PassageIndex:
                         best[row, item] = (s, first - at[row])
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items, at most about ITEMS_AT_ONCE at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
         "item_id is not null and text is not null")
+
+
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items, at most about ITEMS_AT_ONCE at a time."""
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     for b in range(blocks):
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()]
@@ -158,10 +196,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """
     schema = "doc_id long, item_id long, first_word long, similarity double"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = []
+    found, benchmark = [], _items(benchmark)
+    weights = ShingleWeights.of(benchmark)
     for items in _item_blocks(benchmark):
         def search(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(items, threshold, radius)
+            index = PassageIndex(items, threshold, radius, weights)
             for batch in text_pieces(batches, 1):
                 rows = index.find(batch.column(1))
                 if rows:
@@ -180,10 +219,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float =
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD,
                                radius: int = RADIUS) -> DataFrame:
     """Drop the documents that hold a benchmark item; the others keep all their columns."""
-    at = docs.columns.index("text")
+    at, benchmark = docs.columns.index("text"), _items(benchmark)
+    weights = ShingleWeights.of(benchmark)
     for items in _item_blocks(benchmark):
         def keep(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(items, threshold, radius)
+            index = PassageIndex(items, threshold, radius, weights)
             for batch in text_pieces(batches, at):
                 mask = np.ones(batch.num_rows, bool)
                 mask[[row for row, *_ in index.find(batch.column(at))]] = False

@@ -27,7 +27,7 @@ from marketframe.session import new_work_dir
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 
 # A space before any other character always starts a new token.
 _WORD_START = re.compile(r"(?= \S)")
@@ -37,7 +37,8 @@ class Encoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
     Byte-level BPE never joins characters across the space that starts a word, so a text
-    is cut there and each different piece is encoded by the library once and remembered.
+    is cut there and each different piece is encoded by the library once and remembered. When
+    CACHED_WORDS new pieces have come together, those not used since the last time are forgotten.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -45,15 +46,17 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        pieces, known = [_WORD_START.split(text) for text in texts], self.known
-        unseen = [piece for piece in set().union(*pieces) if piece not in known]
+            self.known, self.before = {}, self.known
+        pieces, known, before = [_WORD_START.split(text) for text in texts], self.known, self.before
+        missing = set().union(*pieces).difference(known)
+        known.update((piece, before[piece]) for piece in missing.intersection(before))
+        unseen = list(missing.difference(before))
         for piece, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
             known[piece] = array("i", encoding.ids).tobytes()
         return [b"".join(map(known.__getitem__, own)) for own in pieces]
@@ -80,8 +83,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, vocabulary_file: str
     """Encode every whole text, append end_id to each, and write the ids in order; returns the folder.
 
     The order is ascending doc_id unless another is given. A null text is empty and has
-    the end id alone. Repeated rows are written again, next to each other. Strings of
-    special tokens in a text are ordinary text. Other columns are ignored.
+    the end id alone. Repeated rows are written again, next to each other. The name of a
+    special token in a text gives the id of that token. Other columns are ignored.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()

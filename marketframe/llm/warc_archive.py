@@ -27,6 +27,7 @@ from marketframe.session import new_work_dir
 
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/index.jsonl"
 RANGE_RECORDS = 500
+RECORDS_PER_TASK = 20_000
 LEAST_REVISIT_BYTES = 0
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -35,16 +36,24 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def page_urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def page_of(urn: str) -> int | None:
+    return int(urn[10:-1]) if urn[10:-1] else None
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One compressed record: a response with its payload, or a revisit with the HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
-            "WARC-Target-URI": "".join((url or "").split()) or f"urn:page:{page_id}",
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": page_urn(page_id),
+            "WARC-Target-URI": "".join((url or "").split()) or page_urn(page_id)[1:-1],
             "WARC-Payload-Digest": "sha1:" + digest(payload), "Content-Type": "application/http; msgtype=response",
             "Content-Length": str(len(block))}
     if refers_to is not None:
-        head |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        head |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": page_urn(refers_to)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
     packed = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packed.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packed.flush()
@@ -121,7 +130,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, least_bytes: int = LEA
     """Write a WARC record per page; returns the folder and the table of its packages (package, records).
 
     Of pages with equal payloads of at least least_bytes bytes, the one with the largest
-    page_id is a response and the others revisit it. A null html is an empty payload. A
+    page_id is a response and the others revisit it. A null html is an empty payload; a
+    null page_id is kept. A
     repeated row becomes a record again. Only packages in the returned table count: a
     task that was lost may have left another file.
     """
@@ -164,9 +174,9 @@ def _read_records(folder: str):
                     for length in lengths:
                         fields, http, payload = parse_record(file.read(length))
                         refers_to = fields.get("WARC-Refers-To")
-                        rows.append((int(fields["WARC-Record-ID"][10:-1]), int(http["Content-Length"]),
+                        rows.append((page_of(fields["WARC-Record-ID"]), int(http["Content-Length"]),
                                      fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"],
-                                     int(refers_to[10:-1]) if refers_to else None, payload if refers_to is None else None))
+                                     page_of(refers_to) if refers_to else None, payload if refers_to is None else None))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string(),
                                                                  pa.int64(), pa.binary()))],
@@ -181,5 +191,8 @@ def read_archives(folder: str, packages: DataFrame) -> DataFrame:
     for a revisit, whose content its response holds.
     """
     runs = packages.select("package").mapInArrow(_read_index(folder), "package string, start long, lengths array<long>")
-    return runs.repartition("package", "start").mapInArrow(_read_records(folder), """
+    # The index is small, so the number of tasks follows the records it points to.
+    records = packages.agg(F.sum("records")).first()[0] or 0
+    width = max(int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions")), records // RECORDS_PER_TASK)
+    return runs.repartition(width, "package", "start").mapInArrow(_read_records(folder), """
         page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary""")

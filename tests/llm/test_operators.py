@@ -103,6 +103,30 @@ def test_benchmark_passages_in_long_texts(spark):
     assert decontamination.benchmark_passages(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passages_do_not_depend_on_how_items_are_cut_into_blocks(spark, monkeypatch):
+    common = prose(70, 30)
+    items = [f"{prose(k, 12)} {common} {prose(k + 100, 12)}" for k in range(40)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [f"{prose(k + 200, n)} {common} {prose(k + 100, 12)}" for k in range(40) for n in (3, 6)] + [
+        " ".join(items[k].split()[k % 9:]) for k in range(40)]
+    found = []
+    for size in (1_000, 7):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", size)
+        found.append(sorted(map(tuple, decontamination.benchmark_passages(docs_of(spark, texts), benchmark).collect())))
+    assert found[0] == found[1] and found[0]
+
+
+def test_encoder_keeps_frequent_words(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    for k in range(40):
+        text = f"always the same {prose(k, 20)} again"
+        ids = np.frombuffer(encoder([text])[0], np.int32).tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert " same" in encoder.known and len(encoder.known) + len(encoder.before) < 150
+
+
 def test_shortened_benchmark_items(spark):
     items = [prose(k, 59) for k in range(9)]
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
@@ -114,7 +138,8 @@ def test_shortened_benchmark_items(spark):
 def test_passages_edited_up_to_the_threshold_are_found():
     items = [(k, prose(k, 49 + k % 3)) for k in range(400)]
     edited = [" ".join([*text.split()[:20], "changed", *text.split()[21:]]) for _, text in items]
-    index = decontamination.PassageIndex(items, decontamination.THRESHOLD, decontamination.RADIUS)
+    weights = decontamination.ShingleWeights(len(items), {})
+    index = decontamination.PassageIndex(items, decontamination.THRESHOLD, decontamination.RADIUS, weights)
     assert len({row for row, *_ in index.find(pa.array(edited))}) >= 0.995 * len(items)
 
 
@@ -135,7 +160,7 @@ def test_token_files_round_trip(spark):
     tokens = token_files.read_token_files(spark, path)
     rows, sums = sorted(tokens.collect()), {r.doc_id: r for r in token_files.token_checksums(tokens).collect()}
     library, start = Tokenizer.from_file(file), 0
-    library.encode_special_tokens = True
+    assert 50256 in rows[5].ids
     for row, text in zip(rows, texts, strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.start, row.n_tokens, row.ids) == (start, len(ids), ids)
@@ -210,6 +235,9 @@ def test_role_repair_costs_least_and_splits_anywhere(spark):
     assert text.count(chat.CLOSE) == len(legal)
     assert re.fullmatch("(system )?(user assistant )*(user )?", " ".join(legal) + " ")
     assert chat.format_chats(spark, table.limit(0)).count() == 0
+    chats = chat.format_chats(spark, table)
+    for moved in (chats.coalesce(1), chats.limit(0).union(chats), chats.where("turn < 0").union(chats).coalesce(3)):
+        assert sorted(map(str, moved.collect())) == sorted(map(str, chats.collect()))
 
 
 def test_archives_round_trip(spark):
@@ -224,6 +252,9 @@ def test_archives_round_trip(spark):
         payload = (html or "").encode()
         assert (got[k].payload_bytes, got[k].payload_digest) == (len(payload), warc_archive.digest(payload))
         assert got[k].payload == (payload if got[k].record_type == "response" else None)
+    assert warc_archive.read_archives(folder, packages).rdd.getNumPartitions() > 1
+    nameless = table.limit(1).selectExpr("cast(null as long) page_id", "url", "html")
+    assert warc_archive.read_archives(*warc_archive.write_archives(spark, nameless)).first().page_id is None
     folder, packages = warc_archive.write_archives(spark, table, least_bytes=1_000)
     assert warc_archive.read_archives(folder, packages).where("record_type = 'revisit'").count() == 0
 
