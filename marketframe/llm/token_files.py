@@ -28,9 +28,11 @@ END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
 CACHED_WORDS = 300_000
+LINES_AT_ONCE = 10_000
 
 # A space before any other character always starts a new token.
 _WORD_START = re.compile(r"(?= \S)")
+_PLAIN = re.compile(r" ?\S+")
 
 
 class Encoder:
@@ -46,6 +48,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -56,12 +59,30 @@ class Encoder:
         pieces, known, before = [_WORD_START.split(text) for text in texts], self.known, self.before
         missing = set().union(*pieces).difference(known)
         known.update((piece, before[piece]) for piece in missing.intersection(before))
-        unseen = list(missing.difference(before))
-        for piece, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+        missing.difference_update(before)
+        plain = [piece for piece in missing if _PLAIN.fullmatch(piece)]
+        self._learn_lines(plain)
+        others = list(missing.difference(plain))
+        for piece, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[piece] = array("i", encoding.ids).tobytes()
         return [b"".join(map(known.__getitem__, own)) for own in pieces]
 
 
+    def _learn_lines(self, pieces: list[str]) -> None:
+        """Encode pieces without inner white space as the lines of one text, which costs a fraction of a call for each.
+
+        A line break between such pieces is a token of its own, so the ids are cut there.
+        """
+        for start in range(0, len(pieces), LINES_AT_ONCE):
+            lines = pieces[start:start + LINES_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, np.int32)
+            data, ends = ids.tobytes(), [*(np.flatnonzero(ids == self.line_break) * 4).tolist(), len(ids) * 4]
+            at = 0
+            for piece, end in zip(lines, ends, strict=True):
+                self.known[piece] = data[at:end]
+                at = end + 4
+
+
 def _encode(vocabulary: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, at = Encoder(vocabulary), TaskContext.get().partitionId(), 0
