@@ -56,6 +56,9 @@ CASES = {
     "portfolio_esg_exposure": (M.portfolio_esg_exposure, M.ESG_SQL),
     "quote_message_decode": (M.quote_message_decode, M.MESSAGE_DECODE_SQL),
     "silver_cluster_rewrite": (L.silver_cluster_rewrite, L.SILVER_SQL),
+    "realized_profit": (M.realized_profit, M.REALIZED_PROFIT_SQL),
+    "daily_price_master": (M.daily_price_master, M.DAILY_PRICE_MASTER_SQL),
+    "concurrent_ingest": (L.concurrent_ingest, L.BRONZE_SQL),
     "quote_payload_ingest": (M.quote_payload_ingest, M.QUOTE_PAYLOADS_SQL),
 }
 
