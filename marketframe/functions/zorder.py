@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BITS = 8
 SAMPLE_ROWS = 20000
+ROWS_PER_TASK = 2_000_000
 
 
 def sample_bounds(df: DataFrame, columns: list[str], n_bounds: int, row_count: int | None = None,
@@ -24,9 +25,10 @@ def sample_bounds(df: DataFrame, columns: list[str], n_bounds: int, row_count: i
     total = row_count if row_count is not None else df.count()
     if total == 0:
         return {c: [] for c in columns}
+    # A random order, so that the limit, which a low row_count could reach, favours no part of the table.
     frac = min(1.0, SAMPLE_ROWS / total)
     sample = df.select(*columns).sample(withReplacement=False, fraction=frac, seed=seed) \
-        .limit(2 * SAMPLE_ROWS).collect()
+        .orderBy(F.rand(seed)).limit(2 * SAMPLE_ROWS).collect()
     out = {}
     for i, c in enumerate(columns):
         values = sorted({r[i] for r in sample if r[i] is not None})
@@ -82,7 +84,8 @@ def cluster_for_write(df: DataFrame, partition_cols: list[str], cluster_cols: li
     key = zorder_key(df, cluster_cols, bits, row_count)
     keyed = df.withColumn("_zkey", key)
     order = [*partition_cols, "_zkey", *cluster_cols]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(width, (row_count or 0) // ROWS_PER_TASK)
     return (keyed.repartitionByRange(n, *order)
             .sortWithinPartitions(*order)
             .drop("_zkey"))

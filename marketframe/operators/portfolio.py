@@ -119,29 +119,26 @@ def daily_holdings(pos: DataFrame, daily_bars: DataFrame) -> tuple[DataFrame, Da
     Returns the holdings grid and the portfolio date grid (from the first
     trade date through the last bar date).
     """
-    # the last bar date is a single value, read once
-    end_date = daily_bars.agg(F.max(F.to_date("bar_ts"))).first()[0]
-    end = F.lit(end_date).cast("date")
+    last_day = F.broadcast(daily_bars.agg(F.max(F.to_date("bar_ts")).alias("_end")))      # one row
+    days = F.explode(F.sequence("_first", "_end")).alias("date")
     eod = (pos.withColumn("date", F.to_date("ts"))
            .groupBy("portfolio_id", "symbol", "date")
            .agg(F.max_by("position", F.struct("ts", "trade_id")).alias("position")))
     spans = eod.groupBy("portfolio_id", "symbol").agg(F.min("date").alias("_first"))
-    grid = spans.where(F.col("_first") <= end).select(
-        "portfolio_id", "symbol", F.explode(F.sequence(F.col("_first"), end)).alias("date"))
+    grid = spans.crossJoin(last_day).where("_first <= _end").select("portfolio_id", "symbol", days)
     w = Window.partitionBy("portfolio_id", "symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     holdings = grid.join(eod, ["portfolio_id", "symbol", "date"], "left") \
         .select("portfolio_id", "symbol", "date",
                 F.last("position", ignorenulls=True).over(w).alias("position"))
     closes = daily_bars.select("symbol", F.to_date("bar_ts").alias("date"), "close")
     price_spans = closes.groupBy("symbol").agg(F.min("date").alias("_first"))
-    price_grid = price_spans.select("symbol", F.explode(F.sequence(F.col("_first"), end)).alias("date"))
+    price_grid = price_spans.crossJoin(last_day).select("symbol", days)
     wp = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     prices = price_grid.join(closes, ["symbol", "date"], "left") \
         .select("symbol", "date", F.last("close", ignorenulls=True).over(wp).alias("price"))
     priced = holdings.join(prices, ["symbol", "date"], "left")
     first_trade = eod.groupBy("portfolio_id").agg(F.min("date").alias("_first"))
-    pgrid = first_trade.where(F.col("_first") <= end).select(
-        "portfolio_id", F.explode(F.sequence(F.col("_first"), end)).alias("date"))
+    pgrid = first_trade.crossJoin(last_day).where("_first <= _end").select("portfolio_id", days)
     return priced, pgrid
 
 

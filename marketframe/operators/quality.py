@@ -49,18 +49,19 @@ def with_known_flag(df: DataFrame, key: str, reference: DataFrame, ref_key: str,
 
 
 def quality_report(df: DataFrame, holders: DataFrame) -> DataFrame:
-    """One row per rule: rows checked and rows violating it, all in one pass plus two small joins."""
+    """One row per rule: rows checked and rows violating it.
+
+    Repeated ids are counted from the id column alone; all other rules share one pass over the rows.
+    """
     rules = transaction_row_rules()
-    counts = df.groupBy("transaction_id").count().where("count > 1") \
-        .select(F.col("transaction_id").alias("_dup_id"), F.lit(True).alias("_dup"))
+    repeated = df.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count().where("count > 1").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("id_unique"))
     flagged = with_known_flag(df, "customer_id", holders, "customer_id")
-    flagged = flagged.join(counts, flagged["transaction_id"] == counts["_dup_id"], "left")
     aggs = [F.count(F.lit(1)).alias("checked")]
     for name, rule in rules.items():
         aggs.append(F.count_if(~passes(rule)).alias(name))
-    aggs.append(F.count_if(F.col("_dup").isNotNull()).alias("id_unique"))
     aggs.append(F.count_if(~F.col("_known")).alias("customer_known"))
-    wide = flagged.agg(*aggs)
+    wide = flagged.agg(*aggs).crossJoin(repeated)                    # one row each
     names = list(rules) + ["id_unique", "customer_known"]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {stack}) as (rule, violations)", "checked") \

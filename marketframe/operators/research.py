@@ -3,6 +3,8 @@ news sentiment, ML features and forecasts, and approximate dashboard measures.""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,28 +21,32 @@ REPORT_COLUMNS = ["report_id", "fiscal_period", "published_at", "eps", "eps_esti
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: Column, right_time: str,
-              right_cols: list[str], tie_breaker: str) -> DataFrame:
+              right_cols: list[str], tie_breaker: str, tolerance: timedelta | None = None,
+              block: timedelta = timedelta(days=30)) -> DataFrame:
     """Attach to each left row the right row with the latest time at or before the left row's time.
 
-    Both sides are unioned per ``by`` key and ordered by time, right rows
-    before left rows on equal times (and among right rows by
-    ``tie_breaker``); ``last(..., ignorenulls)`` then carries the latest right
-    row forward. The window partitions by ``by`` over the union, which per
-    key is the left series plus its (few) right rows.
+    Right rows older than ``tolerance`` do not count. Both sides are unioned and cut into
+    blocks of time per ``by`` key; inside a block, ordered by time with right rows
+    before left rows (and among right rows by ``tie_breaker``), the latest
+    right row is carried forward. A table with one row per key and block hands the last right
+    row on to later blocks, so one very active key spreads over many tasks.
     """
     lcols = left.columns
-    l_ = left.select(*lcols, left_time.alias("_t"), F.lit(1).alias("_kind"),
-                     F.lit(None).cast("struct<" + ",".join(
-                         f"{c}:{right.schema[c].dataType.simpleString()}" for c in right_cols) + ">")
-                     .alias("_r"), F.lit(None).cast(right.schema[tie_breaker].dataType).alias("_tb"))
-    r_ = right.select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) if c != by else F.col(by)
-                        for c in lcols],
-                      F.col(right_time).alias("_t"), F.lit(0).alias("_kind"),
-                      F.struct(*right_cols).alias("_r"), F.col(tie_breaker).alias("_tb"))
-    u = l_.unionByName(r_)
-    w = Window.partitionBy(by).orderBy("_t", "_kind", "_tb").rowsBetween(Window.unboundedPreceding, 0)
-    carried = u.withColumn("_asof", F.last("_r", ignorenulls=True).over(w))
-    return carried.where(F.col("_kind") == 1).select(*lcols, *[F.col(f"_asof.{c}").alias(c) for c in right_cols])
+    fields = ",".join(f"`{c}`:{right.schema[c].dataType.simpleString()}" for c in right_cols)
+    found = f"struct<_at:timestamp,_tb:{right.schema[tie_breaker].dataType.simpleString()},_row:struct<{fields}>>"
+    rows = left.select(*lcols, left_time.alias("_t"), F.lit(None).cast(found).alias("_r")).unionByName(right.select(
+        *[F.col(by) if c == by else F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], F.col(right_time).alias("_t"),
+        F.struct(F.col(right_time).alias("_at"), F.col(tie_breaker).alias("_tb"), F.struct(*right_cols).alias("_row")).cast(found).alias("_r")))
+    rows = rows.withColumn("_block", F.floor(F.unix_seconds("_t") / F.lit(int(block.total_seconds()))))
+    lasts = rows.groupBy(by, "_block").agg(F.max_by("_r", F.when(F.col("_r").isNotNull(), F.struct("_r._at", "_r._tb"))).alias("_last"))
+    before = Window.partitionBy(by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = lasts.select(F.col(by).alias("_by"), F.col("_block").alias("_of"), F.last("_last", ignorenulls=True).over(before).alias("_handed"))
+    inside = Window.partitionBy(by, "_block").orderBy("_t", F.col("_r").isNull(), "_r._tb").rowsBetween(Window.unboundedPreceding, 0)
+    carried = rows.withColumn("_own", F.last("_r", ignorenulls=True).over(inside)).where(F.col("_r").isNull())
+    matched = carried.join(lasts, F.col(by).eqNullSafe(F.col("_by")) & F.col("_block").eqNullSafe(F.col("_of")), "left").withColumn(
+        "_asof", F.coalesce("_own", "_handed"))
+    fresh = F.lit(True) if tolerance is None else F.col("_asof._at") >= F.col("_t") - F.lit(tolerance)
+    return matched.select(*lcols, *[F.when(fresh, F.col(f"_asof._row.{c}")).alias(c) for c in right_cols])
 
 
 def fundamentals_asof(daily_bars: DataFrame, reports: DataFrame, close_hour: int = 21) -> DataFrame:
@@ -146,24 +152,26 @@ def lexicon_counts(texts: list[Column], positive: list[str], negative: list[str]
     return pos, neg
 
 
-def scored_stories_frame(stories: DataFrame, positive: list[str] | None = None,
-                         negative: list[str] | None = None) -> DataFrame:
-    """Word counts per story and mentioned symbol (trimmed, upper-cased, distinct per story)."""
-    positive = positive or POSITIVE_WORDS
-    negative = negative or NEGATIVE_WORDS
-    pos, neg = lexicon_counts([F.col("headline"), F.col("body")], positive, negative)
-    scored = stories.select("news_id", "published_at", "symbols", pos.alias("positive"), neg.alias("negative"))
+def count_story_words(news: DataFrame, positive: list[str] | None = None, negative: list[str] | None = None) -> DataFrame:
+    """Each story with its word counts in place of its text."""
+    pos, neg = lexicon_counts([F.col("headline"), F.col("body")], positive or POSITIVE_WORDS, negative or NEGATIVE_WORDS)
+    return news.select("news_id", "published_at", "symbols", "ingested_at", pos.alias("positive"), neg.alias("negative"))
+
+
+def per_symbol(stories: DataFrame) -> DataFrame:
+    """One row per counted story and mentioned symbol (trimmed, upper-cased, distinct per story)."""
     syms = F.array_distinct(F.filter(F.transform(F.coalesce("symbols", F.array().cast("array<string>")),
                                                  lambda s: normalize_symbol(s)), lambda s: s.isNotNull()))
-    return scored.select("news_id", "published_at", "positive", "negative", F.explode(syms).alias("symbol"))
+    return stories.select("news_id", "published_at", "positive", "negative", F.explode(syms).alias("symbol"))
 
 
 def scored_stories(news: DataFrame, positive: list[str] | None = None,
                    negative: list[str] | None = None) -> DataFrame:
-    """One row per distinct story (earliest ingested copy) and mentioned symbol, with word counts."""
-    stories = earliest_per_key(news.select("news_id", "published_at", "symbols", "headline", "body",
-                                           "ingested_at"), "news_id", ["ingested_at"])
-    return scored_stories_frame(stories, positive, negative)
+    """One row per distinct story (earliest ingested copy) and mentioned symbol, with word counts.
+
+    Words are counted first, so that no text is shuffled to find the copies.
+    """
+    return per_symbol(earliest_per_key(count_story_words(news, positive, negative), "news_id", ["ingested_at"]))
 
 
 def sentiment_ratio(pos: Column, neg: Column) -> Column:

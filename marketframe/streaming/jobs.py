@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marketframe.operators import bars as bars_op
 from marketframe.operators.accounts import latest_per_key
 from marketframe.operators.layers import add_bronze_keys
-from marketframe.operators.research import scored_stories_frame, sentiment_ratio
+from marketframe.operators.research import count_story_words, per_symbol, sentiment_ratio
 from marketframe.plans.keyed import merge_down
 from marketframe.plans.tables import LakeTable
 from marketframe.sources.messages import DECODED_COLUMNS, MESSAGE_KEY, decode_messages
@@ -85,10 +85,10 @@ class TickLandingSink:
         decoded.unpersist()
 
 
-DEDUP_BUCKETS = 1024
+BUCKETS_PER_PARTITION = 16
 
 
-def dedup_ticks(stream: DataFrame, delay_minutes: int = 10, buckets: int = DEDUP_BUCKETS) -> DataFrame:
+def dedup_ticks(stream: DataFrame, delay_minutes: int = 10, buckets: int | None = None) -> DataFrame:
     """Keep the first copy of each tick_id and later copies only after the delay passed.
 
     The rule: per tick_id, rows in ``received_at`` order; a row is kept when
@@ -96,8 +96,10 @@ def dedup_ticks(stream: DataFrame, delay_minutes: int = 10, buckets: int = DEDUP
     State is keyed by a hash bucket of tick_id and holds, per id seen within
     the delay, its last kept ``received_at``; entries older than the
     event-time watermark are pruned, so state stays bounded by the delay, and
-    each micro-batch makes one Python call per bucket rather than per id.
+    each micro-batch makes one Python call per bucket rather than per id. The number of
+    buckets follows the shuffle width, which a stream keeps from its first start on.
     """
+    buckets = buckets or BUCKETS_PER_PARTITION * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     delay_us = delay_minutes * 60 * 1_000_000
     cols = bars_op.TICK_COLUMNS
 
@@ -178,7 +180,7 @@ def live_news_sentiment(stream: DataFrame, lateness_hours: int = 1) -> DataFrame
     """Hourly sentiment per symbol from a news stream; late or repeated stories are left out."""
     on_time = stream.where(F.col("ingested_at") <= F.col("published_at") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
     first = on_time.withWatermark("published_at", f"{lateness_hours} hours").dropDuplicatesWithinWatermark(["news_id"])
-    scored = scored_stories_frame(first)
+    scored = per_symbol(count_story_words(first))
     g = scored.groupBy("symbol", F.window("published_at", "1 hour").alias("_w")).agg(
         F.count(F.lit(1)).alias("stories"), F.sum("positive").cast("long").alias("positive"),
         F.sum("negative").cast("long").alias("negative"))

@@ -1,10 +1,13 @@
 """Queries without one exact answer, checked against their stated bounds or a brute-force computation."""
 
 import math
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from marketframe.operators import research
 from marketframe.plans import ledger_jobs as L
 from marketframe.plans import market_jobs as M
 from tests.compare import duck
@@ -110,3 +113,19 @@ def test_lead_lag_matches_brute_force_across_months(spark):
             assert n == len(pairs)
             want = np.corrcoef(np.array(pairs).T)[0, 1]
             assert math.isclose(corr, want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_asof_join_over_blocks_with_tolerance(spark):
+    rng, start = random.Random(6), datetime(2024, 1, 1)
+    trades = [(k, rng.choice("ab"), start + timedelta(hours=rng.randint(0, 900))) for k in range(150)]
+    quotes = [(k, rng.choice("abc"), start + timedelta(hours=rng.randint(0, 900)), float(k)) for k in range(40)]
+    left = spark.createDataFrame(trades, "id long, symbol string, ts timestamp")
+    right = spark.createDataFrame(quotes, "quote_id long, symbol string, at timestamp, price double")
+    for tolerance in (None, timedelta(hours=20)):
+        got = {r.id: r.quote_id for r in research.asof_join(
+            left, right, "symbol", F.col("ts"), "at", ["quote_id", "price"], "quote_id", tolerance, timedelta(days=2)).collect()}
+        want = {}
+        for k, symbol, ts in trades:
+            before = [(at, q) for q, s, at, _ in quotes if s == symbol and at <= ts and (not tolerance or at >= ts - tolerance)]
+            want[k] = max(before)[1] if before else None
+        assert got == want
