@@ -2,19 +2,22 @@
 
 Every series is ordered by ``bar_ts`` within a symbol; gaps are not filled and
 a rolling value is null until its frame is full. Window frames cover the
-stateless indicators; recurrences (EMA, RSI, MACD) run as one grouped pandas
-pass per symbol over bars, which are bounded by trading days per symbol.
+stateless indicators; recurrences (EMA, RSI, MACD) run in chunks of time, so
+one long series spreads over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.recurrences import CHUNK, in_chunks, smoothed, time_chunk
+
 ANNUAL_PERIODS = 252
 
 
@@ -98,71 +101,54 @@ def crossover_signals(bars: DataFrame, fast: int = 5, slow: int = 20) -> DataFra
 
 # ----- recurrences ------------------------------------------------------------------------
 
-def ema_values(x: np.ndarray, span: float) -> np.ndarray:
-    """EMA with a = 2 / (span + 1), seeded with the first value."""
-    a = 2.0 / (span + 1.0)
-    out = np.empty(len(x), dtype="float64")
-    if len(x) == 0:
-        return out
-    e = x[0]
-    out[0] = e
-    for i in range(1, len(x)):
-        e = a * x[i] + (1.0 - a) * e
-        out[i] = e
-    return out
-
-
-def wilder_rsi_values(close: np.ndarray, n: int) -> np.ndarray:
-    """Wilder's RSI: seeded by the mean of the first ``n`` changes, then smoothed with 1/n."""
-    out = np.full(len(close), np.nan)
-    if len(close) <= n:
-        return out
-    change = np.diff(close)
-    gain, loss = np.maximum(change, 0.0), np.maximum(-change, 0.0)
-    g, lo = gain[:n].mean(), loss[:n].mean()
-    for i in range(n, len(close)):
-        if i > n:
-            g = ((n - 1) * g + gain[i - 1]) / n
-            lo = ((n - 1) * lo + loss[i - 1]) / n
-        out[i] = 100.0 * g / (g + lo) if (g + lo) != 0 else np.nan
-    return out
-
-
-def _per_symbol(bars: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_ts", kind="mergesort").reset_index(drop=True)
-        return fn(pdf)
-    return bars.select("symbol", "bar_ts", "close").groupBy("symbol").applyInPandas(run, schema)
-
-
-def ema(bars: DataFrame, span: int = 10) -> DataFrame:
-    name = f"ema_{span}"
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf[name] = ema_values(pdf["close"].to_numpy(dtype="float64"), span)
-        return pdf
-    return _per_symbol(bars, fn, f"symbol string, bar_ts timestamp, close double, {name} double")
-
-
-def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
-    name = f"rsi_{n}"
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = wilder_rsi_values(pdf["close"].to_numpy(dtype="float64"), n)
-        pdf[name] = pd.Series(v).where(~np.isnan(v), None)
-        return pdf
-    return _per_symbol(bars, fn, f"symbol string, bar_ts timestamp, close double, {name} double")
-
-
-def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        c = pdf["close"].to_numpy(dtype="float64")
-        line = ema_values(c, fast) - ema_values(c, slow)
-        sig = ema_values(line, signal)
-        pdf["macd_line"], pdf["signal_line"], pdf["histogram"] = line, sig, line - sig
-        return pdf
-    return _per_symbol(bars, fn, "symbol string, bar_ts timestamp, close double, "
-                                 "macd_line double, signal_line double, histogram double")
+def ema(bars: DataFrame, span: int = 10, chunk: timedelta = CHUNK) -> DataFrame:
+    """Exponential average of ``close`` with weight 2 / (span + 1), starting at the first close."""
+    def run(close: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
+        average = smoothed(close, state[0], 2 / (span + 1))
+        return [average], [average[-1]]
+    return in_chunks(bars.select("symbol", "bar_ts", "close"), "close", [f"ema_{span}"], run, lambda close: close, 1, chunk)
+
+
+def close_changes(bars: DataFrame, chunk: timedelta = CHUNK) -> DataFrame:
+    """Each bar's ``change`` against the close before it, 0 for the first; the last close of a chunk of time
+    is handed on to the next one, so no window spans a whole series."""
+    rows = bars.select("symbol", "bar_ts", "close", time_chunk(chunk).alias("_chunk"))
+    handed = (rows.groupBy("symbol", "_chunk").agg(F.max_by("close", "bar_ts").alias("_handed"))
+              .withColumn("_handed", F.lag("_handed").over(Window.partitionBy("symbol").orderBy("_chunk"))))
+    before = F.lag("close").over(Window.partitionBy("symbol", "_chunk").orderBy("bar_ts"))
+    return rows.join(handed, ["symbol", "_chunk"]).select(
+        "symbol", "bar_ts", "close", F.coalesce(F.col("close") - F.coalesce(before, "_handed"), F.lit(0.0)).alias("change"))
+
+
+def rsi(bars: DataFrame, n: int = 14, chunk: timedelta = CHUNK) -> DataFrame:
+    """Wilder's relative strength: gains and losses start as means of the first ``n`` changes, then are smoothed
+    with 1 / n. Null before the ``n``-th change and while the price has never moved."""
+    def moves(change: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
+        return [smoothed(np.maximum(sign * change, 0), start, 1 / n) for sign, start in zip((1, -1), state)]
+
+    def first(change: np.ndarray) -> list[float]:
+        # The start values from which smoothing arrives at the means of the first n changes.
+        left = (1 - 1 / n) ** len(change)
+        reached = moves(change, np.zeros(2))
+        means = [np.maximum(sign * change, 0).sum() / n for sign in (1, -1)]
+        return [(mean - own[-1]) / left if left else 0.0 for mean, own in zip(means, reached)]
+
+    def run(change: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
+        gain, loss = moves(change, state)
+        with np.errstate(invalid="ignore"):
+            return [100 * gain / (gain + loss)], [gain[-1], loss[-1]]
+    return in_chunks(close_changes(bars, chunk), "change", [f"rsi_{n}"], run, first, n + 1, chunk).drop("change")
+
+
+def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, chunk: timedelta = CHUNK) -> DataFrame:
+    """Difference of two exponential averages of ``close``, the average of that difference, and how far they are apart."""
+    def run(close: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
+        quick, calm = (smoothed(close, start, 2 / (span + 1)) for start, span in zip(state, (fast, slow)))
+        line = quick - calm
+        average = smoothed(line, state[2], 2 / (signal + 1))
+        return [line, average, line - average], [quick[-1], calm[-1], average[-1]]
+    return in_chunks(bars.select("symbol", "bar_ts", "close"), "close", ["macd_line", "signal_line", "histogram"], run,
+                     lambda close: [close[0], close[0], 0.0], 1, chunk)
 
 
 def apply_metric(df: DataFrame, metric: Column | Callable[[pd.DataFrame], pd.DataFrame],

@@ -1,5 +1,6 @@
 """Hand-worked series: one symbol, five daily closes 100, 110, 99, 118.8, 89.1."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -84,3 +85,54 @@ def test_crossover_signal_needs_previous_bar(spark):
         bars.select("symbol", "bar_ts", indicators.moving_average("close", 2).alias("a"),
                     indicators.moving_average("close", 4).alias("b")), "a", "b")
     assert [r["signal"] for r in sig.orderBy("bar_ts").collect()] == ["BUY"]
+
+
+def loop_ema(values, span):
+    out = [values[0]]
+    for v in values[1:]:
+        out.append(2 / (span + 1) * v + (1 - 2 / (span + 1)) * out[-1])
+    return out
+
+
+def loop_rsi(closes, n):
+    changes = [b - a for a, b in zip(closes, closes[1:])]
+    gains, losses = [max(c, 0) for c in changes], [max(-c, 0) for c in changes]
+    out = [None] * len(closes)
+    for k in range(n, len(closes)):
+        if k == n:
+            g, lo = sum(gains[:n]) / n, sum(losses[:n]) / n
+        else:
+            g, lo = ((n - 1) * g + gains[k - 1]) / n, ((n - 1) * lo + losses[k - 1]) / n
+        out[k] = 100 * g / (g + lo) if g + lo else None
+    return out
+
+
+@pytest.mark.parametrize("days", [4, 90])
+def test_recurrences_equal_a_loop_for_any_chunk(spark, days):
+    rng, chunk = random.Random(4), timedelta(days=days)
+    series = {name: [round(rng.uniform(5, 50), 2) for _ in range(n)] for name, n in (("A", 70), ("B", 9), ("C", 1))}
+    series["D"] = [7.0] * 20
+    rows = [(s, datetime(2024, 1, 2) + timedelta(days=k + k // 5 * 2), c) for s, own in series.items() for k, c in enumerate(own)]
+    bars = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, close double")
+    lines = {name: [a - b for a, b in zip(loop_ema(own, 12), loop_ema(own, 26))] for name, own in series.items()}
+    for frame, column, expected in (
+            (indicators.ema(bars, 10, chunk), "ema_10", {s: loop_ema(own, 10) for s, own in series.items()}),
+            (indicators.rsi(bars, 14, chunk), "rsi_14", {s: loop_rsi(own, 14) for s, own in series.items()}),
+            (indicators.rsi(bars, 1, chunk), "rsi_1", {s: loop_rsi(own, 1) for s, own in series.items()}),
+            (indicators.macd(bars, chunk=chunk), "signal_line", {s: loop_ema(line, 9) for s, line in lines.items()})):
+        found = sorted(frame.collect(), key=lambda r: r.bar_ts)
+        for name in series:
+            approx([r[column] for r in found if r.symbol == name], expected[name], 1e-9)
+
+
+def test_sector_correlations_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(f"S{s}", datetime(2024, 1, 2) + timedelta(days=d), rng.gauss(0, 1) if rng.random() < 0.9 else None)
+            for s in range(12) for d in range(20)]
+    rets = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, ret double")
+    securities = spark.createDataFrame([(f"S{s}", "tech" if s < 9 else "food") for s in range(12)], "symbol string, sector string")
+    whole = sorted(risk.sector_correlations(rets, securities).collect())
+    monkeypatch.setattr(risk, "BLOCK_SYMBOLS", 2)
+    parts = sorted(risk.sector_correlations(rets, securities).collect())
+    assert len(whole) == 36 + 3 and [r[:4] for r in whole] == [r[:4] for r in parts]
+    approx([r.corr for r in parts], [r.corr for r in whole], 1e-12)
