@@ -5,20 +5,30 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.tables import written
 
 
+# A node's links are first reduced in this many parts, so no task reads all links of a hub.
+PARTS = 64
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add to every link (a, b) the least b that a is linked with."""
+    parted = links.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part"))
+    least = parted.groupBy("a", "part").agg(F.min("b").alias("least")).withColumn(
+        "least", F.min("least").over(Window.partitionBy("a")))
+    return parted.join(least, ["a", "part"]).select("a", "b", "least")
+
+
 def _stars(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step: every link moves towards the least id it can see."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    larger = (both.where("b > a").join(least, "a")
-              .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct())
-    lowest = larger.groupBy("a").agg(F.min("b").alias("least"))
-    return (larger.join(lowest, "a")
+    larger = (_with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
+              .where("a > b").distinct())
+    return (_with_least(larger)
             .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                     F.col("least").alias("b"))
             .where("a > b").distinct())
