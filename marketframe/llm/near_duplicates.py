@@ -284,8 +284,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = THR
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, **options: float) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the least doc_id, with all its columns.
 
-    Documents without a word are kept; a repeated row is kept once.
+    Rows are told apart by their place in a written copy of the table, so texts that
+    share a doc_id or have none are compared like all others. A null doc_id comes after
+    all others, and of rows with the same doc_id the first one stays. A repeated row is
+    a near duplicate of its copy. All documents without a word are kept.
     """
-    kept = near_duplicates(spark, docs, **options).where("doc_id <=> class_id").select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    row = "_row"
+    while row in (c.lower() for c in docs.columns):
+        row += "_"
+    rows = written(spark, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(spark, rows.select(F.col(row).alias("doc_id"), "text"), **options).where("n_links > 0")
+    linked = written(spark, found.select(F.col("doc_id").alias(row), "class_id").join(rows.select(row, "doc_id"), row),
+                     "linked")
+    first = linked.groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row")))["row"].alias(row))
+    return rows.join(linked.join(first, row, "left_anti"), row, "left_anti").drop(row)

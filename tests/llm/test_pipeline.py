@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketframe.llm.components import components
+from marketframe.llm.near_duplicates import without_near_duplicates
 from marketframe.llm.tables import written
 from tests.llm.test_operators import prose
 
@@ -37,6 +38,19 @@ def test_components_of_hubs_and_chains(spark):
     assert len(found) == len(expected) and {r.id: r.component for r in found} == expected
 
 
+def test_duplicates_go_by_text_and_not_by_id(spark):
+    # Texts made up for the test; ids are missing or shared.
+    a, b, c, d = (prose(k + 7000, 40) for k in range(4))
+    rows = [(5, a, "x"), (3, a + " more", "y"), (3, b, "z"), (None, c, "x"), (None, d, "y"), (None, b, "z"), (9, d, "x"),
+            (7, None, "x"), (7, "", "y"), (8, "...", "z"), (8, "...", "z"), (3, b, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _ROW string")
+    kept = without_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    expected = [(3, a + " more", "y"), (3, b, "z"), (None, c, "x"), (9, d, "x"), *rows[7:11]]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, expected))
+    assert without_near_duplicates(spark, docs.limit(0)).count() == 0
+
+
 def test_every_stage_takes_effect(spark, work):
     # Texts, labels and insults made up for the test.
     clean = [prose(k, 60) for k in range(240)]
