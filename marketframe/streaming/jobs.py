@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -57,11 +57,32 @@ def bronze_stream_sink(table: LakeTable) -> BatchSink:
     return BatchSink(table, transform=lambda df: add_bronze_keys(df), partition_cols=["date", "region"])
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """Whether one of the conditions holds, as a balanced tree that stays shallow for thousands of them."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def offsets_of(records: DataFrame) -> Column:
+    """A filter for stored records within the records' offset range of each topic partition.
+
+    The ranges are one row per topic partition. Offsets grow with time, so the filter
+    rules out files of older loads by their statistics.
+    """
+    spans = records.where("topic is not null and partition is not null and offset is not null").groupBy(
+        "topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    return any_of([(F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"])
+                   & F.col("offset").between(s["low"], s["high"]) for s in spans])
+
+
 class TickLandingSink:
     """Decode quote records per micro-batch: valid ticks to bronze, the rest to quarantine.
 
     A record already landed (by topic, partition, offset) in either table is
-    skipped, so redeliveries in later batches or after a restart add nothing.
+    skipped, so redeliveries in later batches or after a restart add nothing. Only
+    stored records within the batch's offsets are read for this.
     """
 
     def __init__(self, ticks: LakeTable, quarantine: LakeTable):
@@ -72,9 +93,11 @@ class TickLandingSink:
         if recorded(self.ticks, df, batch_id):
             return
         fresh = df.dropDuplicates(MESSAGE_KEY)
-        for t in (self.ticks, self.quarantine):
-            if t.exists() and t.history():
-                landed = t.read().select(*MESSAGE_KEY)
+        filled = [t for t in (self.ticks, self.quarantine) if t.exists() and t.history()]
+        if filled:
+            near = offsets_of(df)
+            for t in filled:
+                landed = t.read().where(near).select(*MESSAGE_KEY)
                 fresh = fresh.join(landed, MESSAGE_KEY, "left_anti")
         decoded = decode_messages(fresh).persist()
         good = decoded.where("valid").select(*[c for c in DECODED_COLUMNS if c != "valid"])

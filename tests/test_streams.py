@@ -48,6 +48,30 @@ def test_two_streams_into_one_table_keep_all_rows(spark, work):
     assert len({ld.source for ld in table.history()}) == 2 and None not in {ld.source for ld in table.history()}
 
 
+def test_landed_records_are_skipped_in_every_later_batch(spark, work):
+    # Quote records made up for the test, some of them not decodable.
+    def record(topic, partition, offset):
+        value = f'{{"symbol": "AB.XQ", "ts": "2024-01-02T14:30:00Z", "price": {offset + 1}}}' if offset % 5 else "broken"
+        return topic, partition, offset, datetime(2024, 1, 2), bytearray(value, "utf-8")
+
+    ticks, quarantine = LakeTable(spark, f"{work}/ticks"), LakeTable(spark, f"{work}/quarantine")
+    sink = S.TickLandingSink(ticks, quarantine)
+    batches = [[("a", p, k) for p in (0, 1) for k in range(20)], [("a", 0, k) for k in range(15, 40)] + [("b", 0, 3)],
+               [], [("a", 0, 2), ("a", 1, 30), ("a", 1, 30), ("b", 0, 5), ("b", 0, 3), ("a", 0, 39)]]
+    for number, keys in enumerate(batches):
+        sink(spark.createDataFrame([record(*k) for k in keys],
+                                   "topic string, partition int, offset bigint, timestamp timestamp, value binary"), number)
+    expected = sorted({k for keys in batches for k in keys})
+    for table, good in ((ticks, True), (quarantine, False)):
+        found = sorted(tuple(r) for r in table.read().select("topic", "partition", "offset").collect())
+        assert found == [k for k in expected if bool(k[2] % 5) == good]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    later = spark.createDataFrame([("a", 0, 900), ("a", 1, 950)], "topic string, partition int, offset bigint")
+    plan = ticks.read().where(S.offsets_of(later))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(offset,900)" in plan[plan.index("PushedFilters"):]
+
+
 def test_cube_and_cross_tab(spark):
     df = spark.createDataFrame([("2024-01", "TECH", "US", 1.0), ("2024-01", "TECH", "GB", 2.0),
                                 ("2024-02", "ENERGY", "US", 4.0)], "month string, sector string, country string, v double")
