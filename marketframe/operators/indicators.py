@@ -81,15 +81,17 @@ def drawdown(df: DataFrame, value: str = "close", by: str = "symbol") -> DataFra
     return staged.withColumn("max_drawdown", F.min("drawdown").over(w))
 
 
-def crossings(df: DataFrame, a: str, b: str, by: str = "symbol") -> DataFrame:
-    """BUY where ``a`` rises above ``b`` after being at or below it; SELL on the mirror case."""
+def crossing(a: str, b: str, by: str | list[str] = "symbol") -> Column:
+    """BUY where ``a`` rises above ``b`` after being at or below it; SELL on the mirror case; else null."""
     w = series_window(by)
     pa, pb = F.lag(a).over(w), F.lag(b).over(w)
-    signal = (F.when((F.col(a) > F.col(b)) & (pa <= pb), F.lit("BUY"))
-              .when((F.col(a) < F.col(b)) & (pa >= pb), F.lit("SELL")))
-    staged = df.withColumn("signal", F.when(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & pa.isNotNull() & pb.isNotNull(), signal))
-    return staged.where(F.col("signal").isNotNull())
+    return (F.when((F.col(a) > F.col(b)) & (pa <= pb), F.lit("BUY"))
+            .when((F.col(a) < F.col(b)) & (pa >= pb), F.lit("SELL")))
+
+
+def crossings(df: DataFrame, a: str, b: str, by: str = "symbol") -> DataFrame:
+    """The rows where ``a`` crosses ``b``, with the ``signal`` that this gives."""
+    return df.withColumn("signal", crossing(a, b, by)).where(F.col("signal").isNotNull())
 
 
 def crossover_signals(bars: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:

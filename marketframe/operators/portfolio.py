@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.accounts import latest_per_key
-from marketframe.operators.indicators import ANNUAL_PERIODS, series_window
+from marketframe.operators.indicators import ANNUAL_PERIODS, crossing, moving_average, series_window
 
 TRADE_COLUMNS = ["trade_id", "portfolio_id", "symbol", "ts", "side", "quantity", "price", "fee",
                  "currency", "status", "booked_at"]
@@ -20,20 +20,50 @@ def backtest(rets: DataFrame, signals: DataFrame, strategy_id: str, cost_rate: f
     """
     s = signals.select("symbol", "bar_ts", "signal")
     j = rets.select("symbol", "bar_ts", "ret").join(s, ["symbol", "bar_ts"], "left")
-    w = series_window()
+    staged = follow_signals(j, ["symbol"], cost_rate)
+    growth = F.product(F.lit(1.0) + F.col("strategy_ret")).over(
+        series_window().rowsBetween(Window.unboundedPreceding, 0))
+    return staged.select(F.lit(strategy_id).alias("strategy_id"), "symbol", "bar_ts",
+                         F.col("position").cast("int").alias("position"), "strategy_ret",
+                         growth.alias("equity"))
+
+
+def follow_signals(rows: DataFrame, series: list[str], cost_rate: float) -> DataFrame:
+    """Add ``position`` and ``strategy_ret`` to bars that carry ``ret`` and, where there is one, a ``signal``."""
+    w = series_window(series)
     last_sig = F.last("signal", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    staged = j.withColumn("position", F.when(last_sig == "BUY", F.lit(1)).otherwise(F.lit(0)))
+    staged = rows.withColumn("position", F.when(last_sig == "BUY", F.lit(1)).otherwise(F.lit(0)))
     prev = F.coalesce(F.lag("position").over(w), F.lit(0))
     first = F.row_number().over(w) == 1
-    staged = staged.withColumn(
+    return staged.withColumn(
         "strategy_ret",
         F.when(first, F.lit(0.0)).otherwise(
             F.col("position") * F.coalesce(F.col("ret"), F.lit(0.0))
             - F.lit(cost_rate) * F.abs(F.col("position") - prev)))
-    growth = F.product(F.lit(1.0) + F.col("strategy_ret")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return staged.select(F.lit(strategy_id).alias("strategy_id"), "symbol", "bar_ts",
-                         F.col("position").cast("int").alias("position"), "strategy_ret",
-                         growth.alias("equity"))
+
+
+def walk_forward(rets: DataFrame, fast: list[int], slow: list[int], cost_rate: float = 0.001) -> DataFrame:
+    """Choose each symbol's crossover lengths on the months before, then measure them on the month itself.
+
+    Every pair of lengths is run once over the whole history, as a series of its own, and reduced to its growth
+    per month. The pair that grew most before a month is chosen for it; ties (to 9 decimals) go to the smaller
+    lengths. The first month of a symbol has nothing to learn from and gives no row.
+    """
+    averages = rets.select("symbol", "bar_ts", "ret", *[
+        moving_average("close", n).alias(f"_{n}") for n in sorted({*fast, *slow})])
+    pairs = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"), F.col(f"_{f}").alias("_quick"), F.col(f"_{s}").alias("_calm"))
+                      for f in fast for s in slow])
+    series = ["symbol", "fast", "slow"]
+    tried = averages.select("symbol", "bar_ts", "ret", F.inline(pairs)).withColumn("signal", crossing("_quick", "_calm", series))
+    month = F.trunc(F.to_date("bar_ts"), "month").alias("month")
+    months = follow_signals(tried, series, cost_rate).groupBy(*series, month).agg(
+        F.count(F.lit(1)).alias("bars"), F.product(1 + F.col("strategy_ret")).alias("test_growth"),
+        F.product(1 + F.coalesce("ret", F.lit(0.0))).alias("hold_growth"))
+    before = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    trained = months.withColumn("train_growth", F.product("test_growth").over(before)).where("train_growth is not null")
+    found = F.struct("fast", "slow", "train_growth", "bars", "test_growth", "hold_growth")
+    best = F.struct(F.round("train_growth", 9), -F.col("fast"), -F.col("slow"))
+    return trained.groupBy("symbol", "month").agg(F.max_by(found, best).alias("_best")).select("symbol", "month", "_best.*")
 
 
 def strategy_report(results: DataFrame, ppy: int = ANNUAL_PERIODS) -> DataFrame:
@@ -172,32 +202,97 @@ def portfolio_risk(valuation: DataFrame, level: float = 0.95) -> DataFrame:
                     F.when(n > 0, F.col("_worst")).alias("worst_pnl"))
 
 
-def esg_exposure(trades: DataFrame, daily_bars: DataFrame, reports: DataFrame) -> DataFrame:
-    """Value-weighted ESG score per portfolio and day, with the share of gross value covered.
+def scored_holdings(holdings: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to each holding its ``weight`` (absolute value, 0 without a price) and its ESG ``score`` of the day.
 
     A holding's score on ``d`` is that of the symbol's latest scored report
     published before ``d + 1`` day. Reports are turned into per-symbol
     validity ranges (a small reference-sized table) and range-joined on symbol.
     """
-    pos = positions(trades)
-    priced, pgrid = daily_holdings(pos, daily_bars)
     scored = reports.where(F.col("esg_score").isNotNull()).select(
         "symbol", F.to_date("published_at").alias("valid_from"), "published_at", "report_id", "esg_score")
     per_day = latest_per_key(scored, ["symbol", "valid_from"], ["published_at", "report_id"])
     wv = Window.partitionBy("symbol").orderBy("valid_from")
     ranges = per_day.select("symbol", "valid_from", "esg_score",
                             F.date_sub(F.lead("valid_from").over(wv), 1).alias("valid_to"))
-    h = priced.alias("h")
+    h = holdings.alias("h")
     r = ranges.alias("r")
     j = h.join(r, (F.col("h.symbol") == F.col("r.symbol")) & (F.col("r.valid_from") <= F.col("h.date"))
                & (F.col("r.valid_to").isNull() | (F.col("r.valid_to") >= F.col("h.date"))), "left")
-    wgt = F.abs(F.coalesce(F.col("h.position") * F.col("h.price"), F.lit(0.0)))
-    agg = j.groupBy(F.col("h.portfolio_id").alias("portfolio_id"), F.col("h.date").alias("date")).agg(
-        F.sum(F.when(F.col("r.esg_score").isNotNull(), wgt * F.col("r.esg_score"))).alias("_ws"),
-        F.sum(F.when(F.col("r.esg_score").isNotNull(), wgt)).alias("_w"),
-        F.sum(wgt).alias("_gross"))
-    out = pgrid.join(agg, ["portfolio_id", "date"], "left")
-    return out.select("portfolio_id", "date",
-                      F.when(F.col("_w") > 0, F.col("_ws") / F.col("_w")).alias("esg_score"),
-                      F.when(F.col("_gross") > 0, F.coalesce(F.col("_w"), F.lit(0.0)) / F.col("_gross"))
-                      .alias("coverage"))
+    return j.select("h.*", F.abs(F.coalesce(F.col("h.position") * F.col("h.price"), F.lit(0.0))).alias("weight"),
+                    F.col("r.esg_score").alias("score"))
+
+
+def esg_sums() -> list[Column]:
+    scored = F.col("score").isNotNull()
+    return [F.sum(F.when(scored, F.col("weight") * F.col("score"))).alias("_ws"),
+            F.sum(F.when(scored, F.col("weight"))).alias("_w"), F.sum("weight").alias("gross_exposure")]
+
+
+def esg_ratios() -> list[Column]:
+    """Weighted mean score, and the share of gross value that has a score."""
+    return [F.when(F.col("_w") > 0, F.col("_ws") / F.col("_w")).alias("esg_score"),
+            F.when(F.col("gross_exposure") > 0, F.coalesce(F.col("_w"), F.lit(0.0)) / F.col("gross_exposure")).alias("coverage")]
+
+
+def esg_exposure(trades: DataFrame, daily_bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """Value-weighted ESG score per portfolio and day, with the share of gross value covered."""
+    priced, pgrid = daily_holdings(positions(trades), daily_bars)
+    sums = scored_holdings(priced, reports).groupBy("portfolio_id", "date").agg(*esg_sums())
+    return pgrid.join(sums, ["portfolio_id", "date"], "left").select("portfolio_id", "date", *esg_ratios())
+
+
+def esg_exposure_by_sector(trades: DataFrame, daily_bars: DataFrame, reports: DataFrame, securities: DataFrame) -> DataFrame:
+    """Value-weighted ESG score per portfolio, day and sector; securities without a sector form one of their own.
+
+    Sectors in which a portfolio holds nothing of value on a day have no row.
+    """
+    priced, _ = daily_holdings(positions(trades), daily_bars)
+    held = scored_holdings(priced, reports).where("weight > 0").join(securities.select("symbol", "sector"), "symbol", "left")
+    sums = held.groupBy("portfolio_id", "date", "sector").agg(*esg_sums())
+    return sums.select("portfolio_id", "date", "sector", "gross_exposure", *esg_ratios())
+
+
+def sector_attribution(trades: DataFrame, daily_bars: DataFrame, rets: DataFrame, members: DataFrame,
+                       securities: DataFrame) -> DataFrame:
+    """Each portfolio's daily return against an index, split by sector into weighting and choice of securities.
+
+    Holdings are those of the evening before, at their last closes, and ``members`` are the rows of one
+    index. Only days on which the index has a return count. Per portfolio and day, allocation and selection
+    add up to the portfolio's return less the index's.
+    """
+    sectors = securities.select("symbol", "sector")
+    day_rets = rets.where("ret is not null").select("symbol", F.to_date("bar_ts").alias("date"), "ret")
+    valid = (F.col("valid_from") <= F.col("date")) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("date")))
+    counted = day_rets.join(members.select("symbol", "weight", "valid_from", "valid_to"), "symbol").where(valid).join(
+        sectors, "symbol", "left")
+    by_sector = counted.groupBy("date", "sector").agg(F.sum("weight").alias("_weight"), F.sum(F.col("weight") * F.col("ret")).alias("_earned"))
+    # One row per day with its sectors, so that portfolios meet each day once.
+    index_days = by_sector.groupBy("date").agg(F.sum("_weight").alias("_total"), F.collect_list(
+        F.struct("sector", "_weight", F.coalesce(F.try_divide("_earned", "_weight"), F.lit(0.0)).alias("index_ret"))).alias("_sectors")
+    ).where("_total != 0")
+
+    priced, _ = daily_holdings(positions(trades), daily_bars)
+    held = priced.select("portfolio_id", "symbol", F.date_add("date", 1).alias("date"),
+                         (F.col("position") * F.col("price")).alias("value")).where("value != 0")
+    held = held.join(day_rets, ["symbol", "date"], "left").join(sectors, "symbol", "left")
+    own = held.groupBy("portfolio_id", "date", "sector").agg(
+        F.sum("value").alias("value"), F.sum(F.abs("value")).alias("gross"),
+        F.sum(F.col("value") * F.coalesce("ret", F.lit(0.0))).alias("earned"))
+    days = own.groupBy("portfolio_id", "date").agg(
+        F.sum("gross").alias("gross"), F.collect_list(F.struct("sector", "value", "earned")).alias("_own")).join(index_days, "date")
+    nothing = F.lit(0.0)
+    of_index = F.transform("_sectors", lambda s: F.struct(
+        s["sector"].alias("sector"), nothing.alias("value"), nothing.alias("earned"),
+        (s["_weight"] / F.col("_total")).alias("index_weight"), s["index_ret"].alias("index_ret")))
+    of_portfolio = F.transform("_own", lambda s: F.struct(
+        s["sector"].alias("sector"), s["value"].alias("value"), s["earned"].alias("earned"),
+        nothing.alias("index_weight"), nothing.alias("index_ret")))
+    rows = days.select("portfolio_id", "date", "gross", F.inline(F.concat(of_portfolio, of_index)))
+    # A sector has at most one row from either side, so each sum adds zeros to one value.
+    both = rows.groupBy("portfolio_id", "date", "sector").agg(
+        (F.sum("value") / F.max("gross")).alias("weight"), (F.sum("earned") / F.max("gross")).alias("contribution"),
+        F.sum("index_weight").alias("index_weight"), F.sum("index_ret").alias("index_ret"))
+    return both.select(
+        "*", ((F.col("weight") - F.col("index_weight")) * F.col("index_ret")).alias("allocation"),
+        (F.col("contribution") - F.col("weight") * F.col("index_ret")).alias("selection"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from marketframe.plans import analysis_jobs as A
 from marketframe.plans import ledger_jobs as L
 from marketframe.plans import market_jobs as M
 from tests.compare import compare, duck
@@ -59,6 +60,10 @@ CASES = {
     "realized_profit": (M.realized_profit, M.REALIZED_PROFIT_SQL),
     "daily_price_master": (M.daily_price_master, M.DAILY_PRICE_MASTER_SQL),
     "concurrent_ingest": (L.concurrent_ingest, L.BRONZE_SQL),
+    "execution_quality": (A.execution_quality, A.EXECUTION_QUALITY_SQL),
+    "performance_attribution": (A.performance_attribution, A.PERFORMANCE_ATTRIBUTION_SQL),
+    "portfolio_esg_exposure_by_sector": (A.portfolio_esg_exposure_by_sector, A.ESG_BY_SECTOR_SQL),
+    "news_search": (A.news_search, A.NEWS_SEARCH_SQL),
     "quote_payload_ingest": (M.quote_payload_ingest, M.QUOTE_PAYLOADS_SQL),
 }
 
