@@ -14,9 +14,11 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +32,11 @@ PAGE_ROWS = 1_000
 CACHED_WORDS = 300_000
 LINES_AT_ONCE = 10_000
 
-# A space before any other character always starts a new token.
-_WORD_START = re.compile(r"(?= \S)")
-_PLAIN = re.compile(r" ?\S+")
+# A space before any other character always starts a new token. In UTF-8, white space besides ASCII begins with the
+# bytes c2, e1, e2 or e3; of the characters that begin so too, only frequent ones are told apart, as a missing cut does no harm.
+_WORD_START = rb" ([^\s\x0b\x1c-\x1f\xc2\xe1-\xe3]|\xc2[^\x85\xa0]|\xe2\x80[\x90-\xa7]|\xe3[^\x80])"
+_CUT = b"\xff"      # a byte that no UTF-8 text holds
+_PLAIN = re.compile(r" ?\S+(?:\n\S+)*")
 
 
 class Encoder:
@@ -52,48 +56,63 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.before = {}, self.known
-        pieces, known, before = [_WORD_START.split(text) for text in texts], self.known, self.before
-        missing = set().union(*pieces).difference(known)
-        known.update((piece, before[piece]) for piece in missing.intersection(before))
-        missing.difference_update(before)
-        plain = [piece for piece in missing if _PLAIN.fullmatch(piece)]
-        self._learn_lines(plain)
-        others = list(missing.difference(plain))
+        cut = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.binary()), pattern=_WORD_START, replacement=_CUT + rb" \1")
+        pieces = pc.split_pattern(cut, pattern=_CUT)
+        coded = pieces.values.dictionary_encode()
+        different = coded.dictionary.cast(pa.string()).to_pylist()
+        self._learn(different)
+        ids = [self.known[piece] for piece in different]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        joined = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))).take(coded.indices)
+        return pa.ListArray.from_arrays(joined.offsets.take(pieces.offsets), joined.values)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Make sure that the ids of these pieces are known."""
+        missing = [piece for piece in pieces if piece not in self.known]
+        self.known.update((piece, self.before[piece]) for piece in missing if piece in self.before)
+        self._learn_lines([piece for piece in missing if piece not in self.known and _PLAIN.fullmatch(piece)])
+        others = [piece for piece in missing if piece not in self.known]
         for piece, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[piece] = array("i", encoding.ids).tobytes()
-        return [b"".join(map(known.__getitem__, own)) for own in pieces]
-
+            self.known[piece] = array("i", encoding.ids).tobytes()
 
     def _learn_lines(self, pieces: list[str]) -> None:
-        """Encode pieces without inner white space as the lines of one text, which costs a fraction of a call for each.
+        """Encode pieces without inner white space but single line breaks as the lines of one text, which costs a
+        fraction of a call for each.
 
-        A line break between such pieces is a token of its own, so the ids are cut there.
+        A line break between other characters is a token of its own, so the ids are cut there.
         """
         for start in range(0, len(pieces), LINES_AT_ONCE):
             lines = pieces[start:start + LINES_AT_ONCE]
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, np.int32)
             data, ends = ids.tobytes(), [*(np.flatnonzero(ids == self.line_break) * 4).tolist(), len(ids) * 4]
-            at = 0
-            for piece, end in zip(lines, ends, strict=True):
-                self.known[piece] = data[at:end]
-                at = end + 4
+            at, line = 0, -1
+            for piece in lines:
+                line += 1 + piece.count("\n")
+                self.known[piece] = data[at:ends[line]]
+                at = ends[line] + 4
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """Spark gives a Python worker one task after another, and each starts with the words of those before."""
+    return Encoder(vocabulary)
 
 
 def _encode(vocabulary: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, at = Encoder(vocabulary), TaskContext.get().partitionId(), 0
-        end = array("i", [end_id]).tobytes()
+        encoder, shard, at = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in text_pieces(batches, 1):
-            ids = [own + end for own in encoder([text or "" for text in batch.column(1).to_pylist()])]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            own = encoder(batch.column(1))
+            ends = own.offsets.to_numpy()
+            ids = np.insert(own.values.to_numpy(), ends[1:], end_id)
+            ends = ends + np.arange(len(ends), dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.full(len(ids), shard, np.int32)), pa.array(at + ends[:-1]),
-                 pa.array(np.diff(ends)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+                [batch.column(0), pa.array(np.full(len(own), shard, np.int32)), pa.array(at + ends[:-1].astype(np.int64)),
+                 pa.array(np.diff(ends).astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
                 ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
             at += int(ends[-1])
     return encode

@@ -122,11 +122,21 @@ def test_encoder_keeps_frequent_words(monkeypatch):
         encoder = token_files.Encoder(file.read())
     for k in range(40):
         text = f"always the same {prose(k, 20)} again"
-        ids = np.frombuffer(encoder([text])[0], np.int32).tolist()
+        (ids,) = encoder(pa.array([text])).to_pylist()
         assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert " same" in encoder.known and len(encoder.known) + len(encoder.before) < 150
 
 
+def test_encoder_cuts_texts_only_where_tokens_end():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    draw, parts = random.Random(3), [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u200b\u3000", "  ", " ", " ", "a", "é", "don't", "\u201cA\u201d", "\u2014",
+                                     "\xab", "\u4e2d\u6587", "\u3053", "\u0434\u0430", "12", ".", "\U0001f600", "\x00", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    found = encoder(pa.array([*texts, None], pa.string())).to_pylist()
+    assert found == [*(e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)), []]
+
+
 def test_shortened_benchmark_items(spark):
     items = [prose(k, 59) for k in range(9)]
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
