@@ -47,7 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         d = tempfile.mkdtemp(prefix="marketframe-")
         sc.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
