@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marketframe.operators import alerts
 from marketframe.operators import bars as bars_op
 from marketframe.operators.accounts import latest_per_key
 from marketframe.operators.layers import add_bronze_keys
@@ -188,6 +189,11 @@ def live_kpis(clean: DataFrame, length: str = "5 minutes", slide: str = "1 minut
                     "trades", "volume", "traded_value")
 
 
+def stream_threshold_alerts(clean_stream: DataFrame, rules: DataFrame) -> DataFrame:
+    """Threshold alerts on a stream of clean ticks: a stream-static join with the rules table."""
+    return alerts.threshold_alerts(clean_stream, rules)
+
+
 def live_summary(stream: DataFrame, allowance_days: int = 2) -> DataFrame:
     """The gold daily summary kept current; rows landing after the allowance are left to batch."""
     on_time = stream.where(F.col("ingested_at") <= F.col("event_ts") + F.expr(f"INTERVAL {allowance_days} DAYS")) \
